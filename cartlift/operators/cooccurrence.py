@@ -71,6 +71,9 @@ def _pair_counts(batches):
 
 def item_pair_attach_rates(lines: DataFrame) -> DataFrame:
     """(anchor, target, anchor_receipts, both_receipts, attach_rate) for co-bought pairs."""
+    from cartlift.session import ship_package
+
+    ship_package(lines.sparkSession)
     held = (
         lines.where(F.col("receipt_id").isNotNull() & F.col("product_name").isNotNull())
         .select("receipt_id", "product_name")

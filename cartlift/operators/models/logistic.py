@@ -185,12 +185,13 @@ def design_blocks(rows: DataFrame, specs: dict, context: Sequence[str], keys: Se
     Blocks are built column-wise from Arrow batches (no per-row Python); a block holds the
     rows of one model within one batch.
     """
+    from cartlift.session import ship_package
+
+    ship_package(rows.sparkSession)
     keys, context = list(keys), list(context)
     cols = [*keys, "receipt_id", "label", "item_counts", *context]
     bc = rows.sparkSession.sparkContext.broadcast(specs)
-    schema = ", ".join(f"k{i} string" for i in range(len(keys)) + ["payload binary"]) if False else ", ".join(
-        [f"k{i} string" for i in range(len(keys))] + ["payload binary"]
-    )
+    schema = ", ".join([f"k{i} string" for i in range(len(keys))] + ["payload binary"])
     packed = rows.select(*cols).mapInArrow(lambda it: _arrow_blocks(it, bc.value, keys, context), schema)
     n_keys = len(keys)
     return packed.rdd.map(lambda r: _unpack(r, n_keys)).persist(StorageLevel.MEMORY_AND_DISK)

@@ -51,3 +51,30 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder where ``job`` keeps the tables it writes for the input folder ``source``."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/cartlift/{job}/{tag}"
+
+
+_shipped: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``cartlift`` importable in executor Python workers (once per application).
+
+    Operators that run Python inside tasks call this; it zips the package and adds it with
+    ``addPyFile``, as ``--py-files`` would on a cluster.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="cartlift-pkg-"), "cartlift.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(app)
