@@ -1,13 +1,15 @@
 """Logistic regression over standardised basket features, trained on Spark.
 
-Rows stay on the executors as cached dense blocks of at most ``block_rows`` rows; each
-solver step is one ``treeAggregate`` that returns only gradients (and, for Newton, the
+Rows stay on the executors as cached sparse blocks (the raw entries present in each row);
+each solver step is one ``treeAggregate`` that returns only gradients (and, for Newton, the
 Hessian) to the driver.  Several independent models (one per candidate) train in the same
-passes: blocks are keyed by model.
+passes: blocks are keyed by model.  Work per step is proportional to the entries present,
+not to rows x vocabulary.
 
 Scaling follows the fitted scaler: (x - mean) / std per feature, with std 0 taken as 1.
 A product absent from a row counts as 0 (so it scales to -mean/std); a NULL context value
-scales to 0.  Scoring in Spark folds the scaler into the weights instead of densifying:
+scales to 0.  Both the solvers and scoring in Spark fold the scaler into the weights
+instead of densifying:
 z = b - sum_j v_j mean_j [items] + sum_present v_j x_j + sum_context v_j (x_j - mean_j),
 with v_j = w_j / std_j.
 """
@@ -118,7 +120,11 @@ def collect_specs(scaler: DataFrame, context: Sequence[str], keys: Sequence[str]
 
 
 def _arrow_blocks(batches, specs: dict, keys: list[str], context: list[str]):
-    """Arrow batches of rows -> one pickled dense scaled block per (batch, model)."""
+    """Arrow batches of rows -> one pickled sparse block per (batch, model).
+
+    A block holds raw (unscaled) entries: present products and every context value, a NULL
+    context value stored as the feature's mean so that it scales to 0.
+    """
     import pickle
 
     import pandas as pd
@@ -140,7 +146,7 @@ def _arrow_blocks(batches, specs: dict, keys: list[str], context: list[str]):
         ekeys = maps.keys.slice(start, n_entries).to_numpy(zero_copy_only=False)
         evals = maps.items.slice(start, n_entries).to_numpy(zero_copy_only=False).astype(np.float64)
         erow = np.repeat(np.arange(n), np.diff(offsets))
-        ctx = [batch.column(c).to_numpy(zero_copy_only=False) for c in context]
+        ctx = [pd.to_numeric(pd.Series(batch.column(c).to_numpy(zero_copy_only=False)), errors="coerce").to_numpy(dtype=np.float64) for c in context]
         row_keys = list(zip(*key_cols)) if keys else [()] * n
         groups: dict = {}
         for i, k in enumerate(row_keys):
@@ -153,37 +159,39 @@ def _arrow_blocks(batches, specs: dict, keys: list[str], context: list[str]):
             local = np.full(n, -1)
             local[rows] = np.arange(len(rows))
             n_items = len(spec.items)
-            base = np.concatenate([-spec.mean[:n_items] / spec.std[:n_items], np.zeros(len(context))])
-            x = np.tile(base, (len(rows), 1))
             sel = local[erow] >= 0
             cols = index[k].get_indexer(ekeys[sel])
             ok = cols >= 0
-            r_idx = local[erow[sel]][ok]
-            c_idx = cols[ok]
-            x[r_idx, c_idx] = (evals[sel][ok] - spec.mean[c_idx]) / spec.std[c_idx]
+            ri = [local[erow[sel]][ok]]
+            ci = [cols[ok]]
+            vv = [evals[sel][ok]]
             for c, values in enumerate(ctx):
-                v = pd.to_numeric(pd.Series(values[rows]), errors="coerce").to_numpy(dtype=np.float64)
                 j = n_items + c
-                present = ~np.isnan(v)
-                x[present, j] = (v[present] - spec.mean[j]) / spec.std[j]
-            payload = pickle.dumps((x, labels[rows], ids[rows]), protocol=pickle.HIGHEST_PROTOCOL)
+                v = values[rows].copy()
+                v[np.isnan(v)] = spec.mean[j]
+                ri.append(np.arange(len(rows)))
+                ci.append(np.full(len(rows), j))
+                vv.append(v)
+            ri, ci, vv = np.concatenate(ri), np.concatenate(ci), np.concatenate(vv)
+            order = np.argsort(ri, kind="stable")
+            block = (ri[order].astype(np.int64), ci[order].astype(np.int64), vv[order], labels[rows], ids[rows])
             out = {f"k{i}": [k[i]] for i in range(len(keys))}
-            out["payload"] = [payload]
+            out["payload"] = [pickle.dumps(block, protocol=pickle.HIGHEST_PROTOCOL)]
             yield pa.RecordBatch.from_pydict(out)
 
 
 def _unpack(row, n_keys):
     import pickle
 
-    x, y, ids = pickle.loads(row["payload"])
-    return (tuple(row[f"k{i}"] for i in range(n_keys)), x, y, ids)
+    ri, ci, v, y, ids = pickle.loads(row["payload"])
+    return (tuple(row[f"k{i}"] for i in range(n_keys)), ri, ci, v, y, ids)
 
 
 def design_blocks(rows: DataFrame, specs: dict, context: Sequence[str], keys: Sequence[str] = ("candidate",)):
-    """Cached RDD of (key, X, y, receipt_ids) dense scaled blocks.
+    """Cached RDD of sparse blocks (key, row_idx, col_idx, raw_value, y, receipt_ids).
 
-    Blocks are built column-wise from Arrow batches (no per-row Python); a block holds the
-    rows of one model within one batch.
+    Blocks are built column-wise from Arrow batches (no per-row Python) and cost memory in
+    proportion to the entries present, not to rows x vocabulary.
     """
     from cartlift.session import ship_package
 
@@ -197,33 +205,74 @@ def design_blocks(rows: DataFrame, specs: dict, context: Sequence[str], keys: Se
     return packed.rdd.map(lambda r: _unpack(r, n_keys)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _scores(block, w, b, spec):
+    """Linear score of every row: the scaler folded into the weights."""
+    _, ri, ci, v, y, _ = block
+    vj = w / spec.std
+    const = b - float(spec.mean @ vj)
+    return np.bincount(ri, weights=v * vj[ci], minlength=len(y)) + const
+
+
+def _gradient(block, r, spec):
+    """X_scaled^T r from the raw entries."""
+    _, ri, ci, v, _, _ = block
+    raw = np.bincount(ci, weights=v * r[ri], minlength=spec.dim)
+    return (raw - spec.mean * r.sum()) / spec.std
+
+
+def _hessian(block, d, spec):
+    """[X_scaled, 1]^T diag(d) [X_scaled, 1] from the raw entries (pairs within rows)."""
+    _, ri, ci, v, y, _ = block
+    dim = spec.dim
+    n = len(y)
+    k = np.bincount(ri, minlength=n)
+    starts = np.cumsum(k) - k
+    rep = k[ri]
+    first = np.repeat(np.arange(len(ri)), rep)
+    group_start = np.repeat(np.cumsum(rep) - rep, rep)
+    second = starts[ri[first]] + (np.arange(len(first)) - group_start)
+    h_raw = np.bincount(ci[first] * dim + ci[second], weights=v[first] * v[second] * d[ri[first]], minlength=dim * dim).reshape(dim, dim)
+    h1 = np.bincount(ci, weights=v * d[ri], minlength=dim)
+    sd = float(d.sum())
+    mu, sg = spec.mean, spec.std
+    hs = (h_raw - np.outer(mu, h1) - np.outer(h1, mu) + sd * np.outer(mu, mu)) / np.outer(sg, sg)
+    hb = (h1 - mu * sd) / sg
+    out = np.empty((dim + 1, dim + 1))
+    out[:dim, :dim] = hs
+    out[:dim, dim] = hb
+    out[dim, :dim] = hb
+    out[dim, dim] = sd
+    return out
+
+
 # ----------------------------------------------------------------------------- gradient descent
 
 
-def _gd_pass(block, w, b):
-    _, x, y, _ = block
-    z = np.clip(x @ w + b, -500, 500)
+def _gd_pass(block, w, b, spec):
+    y = block[4]
+    z = np.clip(_scores(block, w, b, spec), -500, 500)
     h = 1.0 / (1.0 + np.exp(-z))
     r = h - y
     hc = np.clip(h, 1e-10, 1 - 1e-10)
     loss = -np.sum(y * np.log(hc) + (1 - y) * np.log(1 - hc))
-    return x.T @ r, float(r.sum()), float(loss), len(y)
+    return _gradient(block, r, spec), float(r.sum()), float(loss), len(y)
 
 
 def _add(a, b):
     return tuple(p + q for p, q in zip(a, b))
 
 
-def _gd_loop(blocks_list, dim, rate, steps, l2):
-    """All steps over blocks held by one task (the data is a single block)."""
+def _gd_loop(blocks_list, spec, rate, steps, l2):
+    """All steps over blocks held by one task (the data sit in one partition)."""
+    dim = spec.dim
     w, b, costs = np.zeros(dim), 0.0, []
-    m = sum(len(bl[2]) for bl in blocks_list)
+    m = sum(len(bl[4]) for bl in blocks_list)
     if m == 0:
         return w, b, costs
     for t in range(steps + 1):
         g, gb, loss = np.zeros(dim), 0.0, 0.0
         for bl in blocks_list:
-            gi, gbi, li, _ = _gd_pass(bl, w, b)
+            gi, gbi, li, _ = _gd_pass(bl, w, b, spec)
             g, gb, loss = g + gi, gb + gbi, loss + li
         if t >= 1:
             costs.append(loss / m + l2 * float(w @ w) / (2 * m))
@@ -232,7 +281,7 @@ def _gd_loop(blocks_list, dim, rate, steps, l2):
     return w, b, costs
 
 
-def gradient_descent(blocks, dim: int, rate: float = 0.1, steps: int = 1000, l2: float = 0.1):
+def gradient_descent(blocks, spec: ModelSpec, rate: float = 0.1, steps: int = 1000, l2: float = 0.1):
     """Fixed-step full-batch gradient descent with L2 on the weights (not the bias).
 
     Returns (weights, bias, costs) where costs[i] is the regularised log loss after step
@@ -242,14 +291,13 @@ def gradient_descent(blocks, dim: int, rate: float = 0.1, steps: int = 1000, l2:
     distributed gradient pass.
     """
     if blocks.getNumPartitions() == 1:
-        out = blocks.mapPartitions(lambda it: [_gd_loop(list(it), dim, rate, steps, l2)]).collect()
-        return out[0]
+        return blocks.mapPartitions(lambda it: [_gd_loop(list(it), spec, rate, steps, l2)]).collect()[0]
     if blocks.isEmpty():
-        return np.zeros(dim), 0.0, []
-    w, b, costs = np.zeros(dim), 0.0, []
+        return np.zeros(spec.dim), 0.0, []
+    w, b, costs = np.zeros(spec.dim), 0.0, []
     for t in range(steps + 1):
         ww, bb = w, b
-        g, gb, loss, m = blocks.map(lambda bl: _gd_pass(bl, ww, bb)).treeReduce(_add)
+        g, gb, loss, m = blocks.map(lambda bl: _gd_pass(bl, ww, bb, spec)).treeReduce(_add)
         if t >= 1:
             costs.append(loss / m + l2 * float(w @ w) / (2 * m))
         if t < steps:
@@ -260,19 +308,19 @@ def gradient_descent(blocks, dim: int, rate: float = 0.1, steps: int = 1000, l2:
 # ----------------------------------------------------------------------------- Newton (converged L2)
 
 
-def _newton_pass(block, thetas):
-    key, x, y, _ = block
+def _newton_pass(block, thetas, specs):
+    key, y = block[0], block[4]
     theta = thetas.get(key)
     if theta is None:
         return {}
+    spec = specs[key]
     w, b = theta[:-1], theta[-1]
-    z = x @ w + b
+    z = _scores(block, w, b, spec)
     p = 1.0 / (1.0 + np.exp(-np.clip(z, -500, 500)))
     r = p - y
     d = p * (1 - p)
-    xt = np.hstack([x, np.ones((len(y), 1))])
-    g = xt.T @ r
-    h = (xt * d[:, None]).T @ xt
+    g = np.append(_gradient(block, r, spec), r.sum())
+    h = _hessian(block, d, spec)
     loss = float(np.sum(np.logaddexp(0.0, z) - y * z))
     return {key: (g, h, loss, len(y), float(y.sum()))}
 
@@ -299,7 +347,7 @@ def newton_l2(blocks, specs: dict, l2: float = 1.0, tol: float = 1e-10, max_iter
         active = {k: t for k, t in thetas.items() if k not in done}
         if not active:
             break
-        stats = blocks.map(lambda bl: _newton_pass(bl, active)).treeReduce(_merge)
+        stats = blocks.map(lambda bl: _newton_pass(bl, active, specs)).treeReduce(_merge)
         for k, theta in active.items():
             if k not in stats:
                 done[k] = None

@@ -27,10 +27,27 @@ DEFAULT_LIST = "dips_a"
 KS = (1, 3, 5)
 
 
+_sessions: dict = {}
+
+
 class UpsellData:
-    """Shared inputs of the upsell jobs for one table folder and candidate list."""
+    """Shared inputs of the upsell jobs for one table folder and candidate list.
+
+    One instance per session and input: the candidate datasets are persisted once and every
+    branch of every job reads them, instead of re-running the basket shuffle per branch.
+    """
+
+    def __new__(cls, spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST, totals: str = "full"):
+        key = (spark.sparkContext.applicationId, tables_dir, list_name, totals)
+        if key not in _sessions:
+            _sessions[key] = super().__new__(cls)
+            _sessions[key]._ready = False
+        return _sessions[key]
 
     def __init__(self, spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST, totals: str = "full"):
+        if self._ready:
+            return
+        self._ready = True
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
@@ -48,7 +65,7 @@ class UpsellData:
     @cached_property
     def datasets(self) -> DataFrame:
         profiles = basket_profiles(self.lines, with_values=self.totals == "without_target")
-        return candidate_datasets(profiles, self.candidates, self.totals)
+        return candidate_datasets(profiles, self.candidates, self.totals).persist()
 
     @property
     def train(self) -> DataFrame:
@@ -212,7 +229,7 @@ def leakage_free_upsell_ranking(spark: SparkSession, tables_dir: str, list_name:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, views named after the tables) for the Naive Bayes chain.
+# The Naive Bayes chain's results stated as DuckDB SQL (views named after the tables).
 
 
 def _dataset_sql(list_name: str = DEFAULT_LIST, totals: str = "full", context=NB_CONTEXT) -> str:

@@ -98,15 +98,25 @@ def test_top_k_ties_use_position(spark):
     assert got == ["c", "b", "a"]
 
 
+def _sparse(x, y, key=("m",)):
+    x = np.asarray(x, float)
+    ri, ci = np.nonzero(np.ones_like(x))
+    return (key, ri.astype(np.int64), ci.astype(np.int64), x[ri, ci], np.asarray(y, float), np.arange(len(y)))
+
+
+def _unit(dim):
+    return L.ModelSpec(items=[f"f{i}" for i in range(dim)], context=[], mean=np.zeros(dim), std=np.ones(dim))
+
+
 def _blocks(spark, x, y, key=("m",)):
-    return spark.sparkContext.parallelize([(key, np.asarray(x, float), np.asarray(y, float), np.arange(len(y)))], 1)
+    return spark.sparkContext.parallelize([_sparse(x, y, key)], 1)
 
 
 def test_gradient_descent_first_steps(spark):
-    w, b, costs = L.gradient_descent(_blocks(spark, [[-1.0], [1.0]], [0, 1]), 1, rate=0.1, steps=2, l2=0.1)
+    w, b, costs = L.gradient_descent(_blocks(spark, [[-1.0], [1.0]], [0, 1]), _unit(1), rate=0.1, steps=2, l2=0.1)
     assert abs(costs[0] - 0.668522) < 1e-6 and abs(costs[1] - 0.645352) < 1e-6
     assert abs(w[0] - 0.0985) < 1e-6 and abs(b) < 1e-12
-    w1, _, _ = L.gradient_descent(_blocks(spark, [[-1.0], [1.0]], [0, 1]), 1, rate=0.1, steps=1, l2=0.1)
+    w1, _, _ = L.gradient_descent(_blocks(spark, [[-1.0], [1.0]], [0, 1]), _unit(1), rate=0.1, steps=1, l2=0.1)
     assert abs(w1[0] - 0.05) < 1e-12
 
 
@@ -114,9 +124,9 @@ def test_gradient_descent_distributed_equals_single_task(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 4))
     y = (x[:, 0] + rng.normal(size=300) > 0).astype(float)
-    one = L.gradient_descent(_blocks(spark, x, y), 4, steps=25)
-    parts = spark.sparkContext.parallelize([(("m",), x[i::3], y[i::3], np.arange(len(y[i::3]))) for i in range(3)], 3)
-    many = L.gradient_descent(parts, 4, steps=25)
+    one = L.gradient_descent(_blocks(spark, x, y), _unit(4), steps=25)
+    parts = spark.sparkContext.parallelize([_sparse(x[i::3], y[i::3]) for i in range(3)], 3)
+    many = L.gradient_descent(parts, _unit(4), steps=25)
     assert np.allclose(one[0], many[0], atol=1e-12) and np.allclose(one[2], many[2], atol=1e-12)
 
 
@@ -124,8 +134,9 @@ def test_newton_matches_dense_solve(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(400, 3))
     y = (x @ np.array([1.5, -2.0, 0.5]) + 0.3 + rng.logistic(size=400) > 0).astype(float)
-    spec = L.ModelSpec(items=["a", "b"], context=["c"], mean=np.zeros(3), std=np.ones(3))
+    spec = L.ModelSpec(items=["a", "b"], context=["c"], mean=np.array([0.3, -0.2, 1.0]), std=np.array([1.0, 2.0, 0.5]))
     theta = L.newton_l2(_blocks(spark, x, y), {("m",): spec}, l2=1.0)[("m",)]
+    x = (x - spec.mean) / spec.std
     xt = np.hstack([x, np.ones((400, 1))])
     p = 1 / (1 + np.exp(-(xt @ theta)))
     grad = xt.T @ (p - y) + np.r_[theta[:-1], 0.0]
@@ -133,8 +144,7 @@ def test_newton_matches_dense_solve(spark):
 
 
 def test_one_label_model_has_no_weights(spark):
-    spec = L.ModelSpec(items=["a"], context=[], mean=np.zeros(1), std=np.ones(1))
-    out = L.newton_l2(_blocks(spark, [[1.0], [2.0]], [1, 1]), {("m",): spec})
+    out = L.newton_l2(_blocks(spark, [[1.0], [2.0]], [1, 1]), {("m",): _unit(1)})
     assert out[("m",)] is None
 
 
@@ -205,3 +215,46 @@ def test_classification_metrics_published_counts(spark):
     none = spark.createDataFrame([("m", 0, 0)], "model string, label int, prediction int")
     z = M.classification_metrics(none).first()
     assert (z["precision"], z["recall"], z["f1"]) == (0.0, 0.0, 0.0)
+
+
+def _dense_attach(spark, tables):
+    from cartlift.plans.attach import AttachData
+
+    d = AttachData(spark, tables)
+    rows = d.dataset.toPandas()
+    scaler = d.scaler.toPandas()
+    items = sorted(scaler[scaler.kind == "item"].feature)
+    ctx = list(d.context)
+    stats = {(r.kind, r.feature): (r.mean, r.std) for r in scaler.itertuples()}
+    names = [("item", f) for f in items] + [("context", c) for c in ctx]
+    x = np.zeros((len(rows), len(names)))
+    for i, r in enumerate(rows.itertuples()):
+        counts = dict(r.item_counts)
+        for j, (kind, f) in enumerate(names):
+            mean, std = stats[(kind, f)]
+            if kind == "item":
+                x[i, j] = (counts.get(f, 0) - mean) / std
+            else:
+                v = getattr(r, f)
+                x[i, j] = 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else (float(v) - mean) / std
+    train = (rows.split == "train").to_numpy()
+    return d, names, x[train], rows.label.to_numpy(float)[train]
+
+
+def test_attach_weights_match_dense_numpy(spark, small_tables):
+    d, names, x, y = _dense_attach(spark, small_tables)
+    m = len(y)
+    w, b = np.zeros(x.shape[1]), 0.0
+    for _ in range(1000):
+        h = 1 / (1 + np.exp(-np.clip(x @ w + b, -500, 500)))
+        w, b = w - 0.1 * (x.T @ (h - y) / m + 0.1 * w / m), b - 0.1 * np.mean(h - y)
+    got = {(r["kind"], r["feature"]): r["weight"] for r in d.gd_fit()[0].collect()}
+    assert abs(got[("bias", "bias")] - b) < 1e-9
+    for j, name in enumerate(names):
+        assert abs(got[name] - w[j]) < 1e-9, name
+    conv = {(r["kind"], r["feature"]): r["weight"] for r in d.converged_fit().collect()}
+    theta = np.array([conv[n] for n in names] + [conv[("bias", "bias")]])
+    xt = np.hstack([x, np.ones((m, 1))])
+    p = 1 / (1 + np.exp(-(xt @ theta)))
+    grad = xt.T @ (p - y) + np.r_[theta[:-1], 0.0]
+    assert np.max(np.abs(grad)) < 1e-6
