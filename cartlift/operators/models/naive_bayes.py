@@ -74,23 +74,26 @@ def naive_bayes_weights(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_candidate, w.select("candidate", "kind", "feature", "weight")
 
 
-def naive_bayes_scores(model: DataFrame, rows: DataFrame, context: Sequence[str] = NB_CONTEXT) -> DataFrame:
+def naive_bayes_scores(model: DataFrame, rows: DataFrame, context: Sequence[str] = NB_CONTEXT, keep: Sequence[str] = ()) -> DataFrame:
     """(candidate, receipt_id, probability) for each row whose candidate has a model.
 
     Features are binarised as value > 0 (NULL counts 0).  Products outside the candidate's
     vocabulary are ignored.  A candidate with no positive train row scores 0 and one with
-    no negative train row scores 1.
+    no negative train row scores 1.  Columns named in ``keep`` are carried through from
+    ``rows`` (saving a join back).
     """
+    keep = list(keep)
     per_candidate, weights = naive_bayes_weights(model)
     ctx_w = weights.where(F.col("kind") == "context").groupBy("candidate").pivot("feature", list(context)).agg(F.first("weight"))
     # One row per candidate: bounded by the candidate list, so it is broadcast.
     per_candidate = F.broadcast(per_candidate.join(ctx_w, "candidate", "left"))
     base = (
-        rows.select("candidate", "receipt_id", *[F.col(f).alias(f"_{f}") for f in context])
+        rows.select("candidate", "receipt_id", *keep, *[F.col(f).alias(f"_{f}") for f in context])
         .join(per_candidate, "candidate")
         .select(
             "candidate",
             "receipt_id",
+            *keep,
             "prior",
             "bias",
             *[F.col(f"_{f}").alias(f) for f in context],
@@ -100,19 +103,19 @@ def naive_bayes_scores(model: DataFrame, rows: DataFrame, context: Sequence[str]
     ctx_part = F.lit(0.0)
     for f in context:
         ctx_part = ctx_part + F.when(_positive(f), F.coalesce(F.col(f"w_{f}"), F.lit(0.0))).otherwise(F.lit(0.0))
-    base_part = base.select("candidate", "receipt_id", "prior", (F.col("bias") + ctx_part).alias("s"))
+    base_part = base.select("candidate", "receipt_id", *keep, "prior", (F.col("bias") + ctx_part).alias("s"))
     item_w = weights.where(F.col("kind") == "item").select("candidate", "feature", "weight")
     item_part = (
         rows.select("candidate", "receipt_id", F.explode(F.map_keys("item_counts")).alias("feature"))
         .join(item_w, ["candidate", "feature"])
         .select("candidate", "receipt_id", F.lit(None).cast("double").alias("prior"), F.col("weight").alias("s"))
     )
-    z = base_part.unionByName(item_part).groupBy("candidate", "receipt_id").agg(
-        F.max("prior").alias("prior"), F.sum("s").alias("z")
+    z = base_part.unionByName(item_part, allowMissingColumns=True).groupBy("candidate", "receipt_id").agg(
+        *[F.max(c).alias(c) for c in keep], F.max("prior").alias("prior"), F.sum("s").alias("z")
     )
     prob = (
         F.when(F.col("prior") <= 0, F.lit(0.0))
         .when(F.col("prior") >= 1, F.lit(1.0))
         .otherwise(1.0 / (1.0 + F.exp(-F.col("z"))))
     )
-    return z.where(F.col("prior").isNotNull()).select("candidate", "receipt_id", prob.alias("probability"))
+    return z.where(F.col("prior").isNotNull()).select("candidate", "receipt_id", *keep, prob.alias("probability"))

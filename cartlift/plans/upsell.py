@@ -33,8 +33,10 @@ _sessions: dict = {}
 class UpsellData:
     """Shared inputs of the upsell jobs for one table folder and candidate list.
 
-    One instance per session and input: the candidate datasets are persisted once and every
-    branch of every job reads them, instead of re-running the basket shuffle per branch.
+    One instance per session and input: the per-receipt profiles are persisted once and every
+    branch of every job expands them per candidate, instead of re-running the basket
+    shuffle per branch (column pruning makes the branches differ, so Spark would not reuse
+    the exchange on its own).
     """
 
     def __new__(cls, spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST, totals: str = "full"):
@@ -62,10 +64,14 @@ class UpsellData:
     def candidates(self) -> list[tuple[str, int]]:
         return self.tables.candidates(self.list_name)
 
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """One row per receipt (item-count map, totals, calendar), persisted."""
+        return basket_profiles(self.lines, with_values=self.totals == "without_target").persist()
+
     @cached_property
     def datasets(self) -> DataFrame:
-        profiles = basket_profiles(self.lines, with_values=self.totals == "without_target")
-        return candidate_datasets(profiles, self.candidates, self.totals).persist()
+        return candidate_datasets(self.profiles, self.candidates, self.totals)
 
     @property
     def train(self) -> DataFrame:
@@ -97,7 +103,10 @@ class UpsellData:
         """Test rows with probability and score (probability x price, or probability alone)."""
         rows = self.test if rows is None else rows
         keys = ["candidate", "receipt_id"] + (["algorithm"] if "algorithm" in probabilities.columns else [])
-        base = rows.select("candidate", "candidate_pos", "receipt_id", "label").join(probabilities, ["candidate", "receipt_id"])
+        if {"candidate_pos", "label"} <= set(probabilities.columns):
+            base = probabilities
+        else:
+            base = rows.select("candidate", "candidate_pos", "receipt_id", "label").join(probabilities, ["candidate", "receipt_id"])
         if by_price:
             base = base.join(F.broadcast(self.candidate_prices), "candidate").withColumn("score", F.col("probability") * F.col("price"))
         else:
@@ -107,7 +116,7 @@ class UpsellData:
 
 def _nb(data: UpsellData, context=NB_CONTEXT) -> tuple[DataFrame, DataFrame]:
     model = naive_bayes_fit(data.train, context)
-    return model, naive_bayes_scores(model, data.test, context)
+    return model, naive_bayes_scores(model, data.test, context, keep=("candidate_pos", "label"))
 
 
 def candidate_training_sets(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
@@ -137,7 +146,7 @@ def candidate_naive_bayes_fit(spark: SparkSession, tables_dir: str, list_name: s
 
 def candidate_naive_bayes_scores(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Naive Bayes probability for every candidate and test receipt."""
-    return _nb(UpsellData(spark, tables_dir, list_name))[1]
+    return _nb(UpsellData(spark, tables_dir, list_name))[1].select("candidate", "receipt_id", "probability")
 
 
 def upsell_top3(data: UpsellData, scored: DataFrame, k: int = 3) -> DataFrame:
