@@ -78,3 +78,29 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(target)
     _shipped.add(app)
+
+
+class session_conf:
+    """Temporarily sets SQL options, restoring the previous values on exit.
+
+    Used around iterative learners whose every step is a small job over bounded
+    aggregates: adaptive execution plans such jobs stage by stage and its re-planning
+    costs more than it can save there.
+    """
+
+    def __init__(self, spark: SparkSession, options: dict):
+        self.spark, self.options, self.saved = spark, options, {}
+
+    def __enter__(self):
+        for k, v in self.options.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
