@@ -187,6 +187,77 @@ def test_tree_keeps_both_leaves(spark):
     assert got == pytest.approx([0.2, 0.4])
 
 
+def _brute_tree(rows, max_depth, min_split, min_leaf):
+    """Plain-Python entropy tree over dict rows: returns a function row -> leaf share."""
+
+    def h(p):
+        return -sum(x * math.log2(x) for x in (p, 1 - p) if x > 0)
+
+    def value(r, kind, f):
+        return r["items"].get(f, 0) if kind == "item" else r[f]
+
+    feats = sorted({("context", f) for f in ("cart_size", "hour")} | {("item", f) for r in rows for f in r["items"]})
+
+    def grow(part, depth):
+        n, q = len(part), sum(r["label"] for r in part)
+        leaf = ("leaf", q / n)
+        if depth >= max_depth or n < min_split or q in (0, n) or n < 2 * min_leaf:
+            return leaf
+        cands = []
+        for kind, f in feats:
+            vs = sorted({value(r, kind, f) for r in part})
+            for a, b in zip(vs, vs[1:]):
+                t = (a + b) / 2
+                left = [r for r in part if value(r, kind, f) <= t]
+                nl, ql = len(left), sum(r["label"] for r in left)
+                if nl < min_leaf or n - nl < min_leaf:
+                    continue
+                g = h(q / n) - nl / n * h(ql / nl) - (n - nl) / n * h((q - ql) / (n - nl))
+                cands.append((g, kind, f, t))
+        if not cands:
+            return leaf
+        top = max(c[0] for c in cands)
+        _, kind, f, t = min((c for c in cands if c[0] >= top - 1e-12), key=lambda c: c[1:])
+        lo = [r for r in part if value(r, kind, f) <= t]
+        hi = [r for r in part if value(r, kind, f) > t]
+        return ("split", kind, f, t, grow(lo, depth + 1), grow(hi, depth + 1))
+
+    root = grow(rows, 0)
+
+    def score(r):
+        node = root
+        while node[0] == "split":
+            node = node[4] if value(r, node[1], node[2]) <= node[3] else node[5]
+        return node[1]
+
+    return score
+
+
+def test_tree_matches_brute_force(spark):
+    # Made-up baskets: two products with repeated counts, cart size and hour with ties.
+    rng = np.random.default_rng(7)
+    schema = (
+        "candidate string, receipt_id long, split string, label int, item_counts map<string,bigint>, cart_size bigint, "
+        "distinct_products bigint, total_value double, day_of_week int, hour int, is_weekend int"
+    )
+    rows = []
+    for i in range(160):
+        items = {p: int(rng.integers(1, 3)) for p in ("a", "b") if rng.random() < 0.5}
+        r = {"items": items, "cart_size": int(rng.integers(1, 6)), "hour": int(rng.integers(10, 14))}
+        r["label"] = int((r["cart_size"] + items.get("a", 0) + rng.random() * 2) > 4)
+        r["id"], r["split"] = i + 1, "train" if i < 120 else "test"
+        rows.append(r)
+    data = [("c", r["id"], r["split"], r["label"], r["items"], r["cart_size"], 0, 0.0, 0, r["hour"], 0) for r in rows]
+    ds = spark.createDataFrame(data, schema)
+    train, test = ds.where("split = 'train'"), ds.where("split = 'test'")
+    score = _brute_tree([r for r in rows if r["split"] == "train"], 4, 8, 3)
+    got = {r["receipt_id"]: r["probability"] for r in tree_scores(train, test, max_depth=4, min_split=8, min_leaf=3).collect()}
+    want = {r["id"]: score(r) for r in rows if r["split"] == "test"}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-12, k
+
+
 def test_adaboost_separable_single_round(spark):
     xs = [0.0] * 10 + [5.0] * 10
     labels = [0] * 10 + [1] * 10
