@@ -178,6 +178,41 @@ def test_knn_matches_brute_force_with_ties(spark):
         assert abs(got[1001 + i] - labels[order].mean()) < 1e-12
 
 
+def test_knn_sparse_rows_match_brute_force(spark):
+    # Made-up baskets spread over hours, weekdays and products, with outlying totals, so
+    # some test rows need the wider radius pass and some the full comparison.
+    rng = np.random.default_rng(11)
+    schema = (
+        "candidate string, receipt_id long, split string, label int, item_counts map<string,bigint>, cart_size bigint, "
+        "distinct_products bigint, total_value double, day_of_week int, hour int, is_weekend int"
+    )
+    rows = []
+    for i in range(110):
+        items = {p: int(rng.integers(1, 4)) for p in ("a", "b", "c") if rng.random() < 0.5}
+        tv = float(rng.integers(0, 400)) / 4 if rng.random() < 0.8 else float(rng.integers(400, 3000))
+        if i >= 90 and i % 3 == 0:
+            tv = 5000.0 + i
+        ctx = [int(rng.integers(1, 8)), int(rng.integers(1, 4)), tv, int(rng.integers(0, 8)), int(rng.integers(0, 24)), int(rng.integers(0, 2))]
+        rows.append((i + 1, "train" if i < 90 else "test", int(rng.integers(0, 2)), items, ctx))
+    data = [("c", rid, sp, lab, items, *ctx) for rid, sp, lab, items, ctx in rows]
+    ds = spark.createDataFrame(data, schema).withColumn("total_value", F.col("total_value").cast("decimal(20,2)"))
+    got = {r["receipt_id"]: r["probability"] for r in knn_scores(ds.where("split = 'train'"), ds.where("split = 'test'"), k=3).collect()}
+
+    def vec(items, ctx):
+        return np.array([items.get(p, 0) for p in ("a", "b", "c")] + [float(x) for x in ctx])
+
+    train = [(rid, lab, vec(items, ctx)) for rid, sp, lab, items, ctx in rows if sp == "train"]
+    tr_x = np.array([x for _, _, x in train])
+    tr_id = np.array([rid for rid, _, _ in train])
+    tr_y = np.array([lab for _, lab, _ in train])
+    tests = [(rid, vec(items, ctx)) for rid, sp, _, items, ctx in rows if sp == "test"]
+    assert set(got) == {rid for rid, _ in tests}
+    for rid, q in tests:
+        d = ((tr_x - q) ** 2).sum(axis=1)
+        order = np.lexsort((tr_id, d))[:3]
+        assert abs(got[rid] - tr_y[order].mean()) < 1e-12, rid
+
+
 def test_tree_keeps_both_leaves(spark):
     xs = [0.0] * 20 + [1.0] * 20
     labels = [1] * 4 + [0] * 16 + [1] * 8 + [0] * 12
