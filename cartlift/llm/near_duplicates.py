@@ -30,11 +30,11 @@ from cartlift.llm.shingles import mix, shingle_set
 from cartlift.llm.tables import map_texts, saved
 from cartlift.session import ship_package
 
-BUCKET_BYTES = 32 << 20  # text whose signatures one bucket gathers
+BUCKET_BYTES = 8 << 20  # text whose signatures one bucket gathers
 LEAST_BUCKETS = 64
 CROWD = 16  # groups in a run from which it counts as crowded
 FILTER_BITS = 1 << 24  # size of the filter that spares most documents a join
-_HALF_BATCH = 1 << 22
+PACK_SHINGLES = 1 << 20  # indexed at a time
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -84,7 +84,7 @@ def _index(docs: DataFrame, buckets: int, text: str) -> DataFrame:
                     keys.append(key)
                     sets.append(shingles)
                     held += len(shingles)
-                    if held > _HALF_BATCH:
+                    if held > PACK_SHINGLES:
                         yield from pack(keys, sets)
                         keys, sets, held = [], [], 0
             if sets:
