@@ -2,9 +2,10 @@
 
 1. Every distinct set is indexed under the signatures of ``segments``; sets that share one form
    a run.
-2. In each run all sets are compared with one of them, the centre.  A set similar to its centre
-   joins it, so that a group of copies of any size takes one comparison per copy.
-3. Centres and single sets that still meet in a run are compared with each other.  Where two
+2. In each run all sets are compared with a few of them, the centres, so that a group of copies
+   of any size takes a few comparisons per copy.  A set similar to its first centre joins it.
+3. Centres and single sets that meet in a run, but are not yet connected by links, are compared
+   with each other.  Where two
    centres are near, the triangle inequality of the Jaccard distance tells which of their
    members have to be compared as well.
 4. Runs of very many sets come from passages that unlike documents share.  They are left out
@@ -32,6 +33,7 @@ from cartlift.session import ship_package
 
 BUCKET_BYTES = 8 << 20  # text whose signatures one bucket gathers
 LEAST_BUCKETS = 64
+TURNS = 4  # centres that a set is compared with at most
 CROWD = 16  # groups in a run from which it counts as crowded
 FILTER_BITS = 1 << 24  # size of the filter that spares most documents a join
 PACK_SHINGLES = 1 << 20  # indexed at a time
@@ -184,16 +186,23 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _centre_pairs(runs: DataFrame) -> DataFrame:
-    """Each set with the centre it shares most signatures with, if those can suffice for a link."""
-    centres = runs.groupBy("run").agg(F.min("key").alias("centre"))
+    """Pairs of a set ``a`` and a centre ``b``, several for each set (``turn``).
+
+    Every turn picks another centre for each run; a set takes the one it shares most signatures
+    with, if those can suffice for a link.
+    """
+    picks = [F.min_by("key", F.xxhash64("key", F.lit(turn))) for turn in range(TURNS)]
+    centres = runs.groupBy("run").agg(F.array(*picks).alias("centres"))
     shared = (
         runs.join(centres, "run")
+        .select("*", F.posexplode("centres").alias("turn", "centre"))
         .where("key <> centre")
-        .groupBy("key", "band", "centre")
+        .groupBy("key", "band", "turn", "centre")
         .agg(F.sum("times").alias("shared"), F.first("spare").alias("spare"), F.first("weight").alias("weight"))
         .where("shared * weight >= spare")
     )
-    return shared.groupBy("key").agg(F.max_by("centre", F.struct("shared", "centre")).alias("b")).select(F.col("key").alias("a"), "b")
+    best = F.max_by("centre", F.struct("shared", F.xxhash64("centre", "turn")))
+    return shared.groupBy(F.col("key").alias("a"), "turn").agg(best.alias("b"))
 
 
 def _group_pairs(grouped: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -203,51 +212,69 @@ def _group_pairs(grouped: DataFrame, crowded: DataFrame) -> tuple[DataFrame, Dat
     state = saved(
         marked.groupBy("key", "band").agg(
             F.first("group").alias("group"),
+            F.first("part").alias("part"),
             (F.first("spare") - F.sum(F.when(F.col("crowded"), F.col("times") * F.col("weight")).otherwise(0))).alias("need"),
         ),
         "join-need",
     )
     needs = state.where("need > 0").groupBy("group", "band").agg(F.min("need").alias("need"))
-    quiet = marked.where("not crowded").groupBy("run", "band", "group").agg(F.max("times").alias("times"), F.first("weight").alias("weight"))
+    quiet = marked.where("not crowded").groupBy("run", "band", "group").agg(F.max("times").alias("times"), F.first("weight").alias("weight"), F.first("part").alias("part"))
     quiet = quiet.join(needs, ["group", "band"], "left")
-    other = quiet.select("run", "band", F.col("group").alias("b"), F.col("need").alias("need_b"))
+    other = quiet.select("run", "band", F.col("group").alias("b"), F.col("need").alias("need_b"), F.col("part").alias("part_b"))
     pairs = (
         quiet.withColumnRenamed("group", "a")
         .join(other, ["run", "band"])
-        .where("a < b")
+        .where("a < b and part <> part_b")
         .groupBy("a", "b", "band")
         .agg(F.sum(F.col("times") * F.col("weight")).alias("shared"), F.first(F.least("need", "need_b")).alias("need"))
         .where("shared >= need")
     )
-    return pairs.select("a", "b").distinct(), state.where("need <= 0").select("key", "group").distinct()
+    return pairs.select("a", "b").distinct(), state.where("need <= 0").select("key", "group", "part").distinct()
 
 
 def _rare_pairs(short: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of groups whose members share one of their rarest shingles.
 
-    Linked sets share all but a quarter of each, so a quarter plus one of a set's shingles,
-    whichever they are, hold a shared one if both sets choose by the same order.
+    Linked sets share at least 3/7 of their sizes' sum.  So a set shares all but a quarter of
+    its shingles with a linked one, and all but a seventh if it is the smaller of the two: that
+    many and one more, whichever they are, hold a shared one if both choose by the same order.
+    Of the first one that they share, what follows in either set must make up the rest.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, group, content in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for key, group, part, content in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 shingles = np.frombuffer(content, np.int64)
                 n = len(shingles)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, key)), pa.array(np.full(n, group)), pa.array(np.full(n, n)), pa.array(shingles)],
-                    names=["key", "group", "size", "shingle"],
+                    [*[pa.array(np.full(n, x)) for x in (key, group, part, n)], pa.array(shingles)],
+                    names=["key", "group", "part", "size", "shingle"],
                 )
 
-    rows = short.join(sets, "key").select("key", "group", "content").mapInArrow(split, "key long, group long, size long, shingle long")
+    rows = (
+        short.join(sets, "key")
+        .select("key", "group", "part", "content")
+        .mapInArrow(split, "key long, group long, part long, size long, shingle long")
+    )
     often = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
     # A shingle of one set alone is the rarest there is; it takes a place but joins nothing.
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.coalesce("often", F.lit(1)), "shingle"))
-    first = rows.join(often, "shingle", "left").withColumn("rank", rank).where("rank <= floor(size / 4) + 1 and often > 1")
-    first = first.groupBy("shingle", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    other = first.select("shingle", F.col("group").alias("b"), F.col("least").alias("least_b"), F.col("most").alias("most_b"))
-    near = "a < b and 4 * most >= 3 * least_b and 4 * most_b >= 3 * least"
-    return first.withColumnRenamed("group", "a").join(other, "shingle").where(near).select("a", "b").distinct()
+    first = (
+        rows.join(often, "shingle", "left")
+        .withColumn("rank", rank)
+        .where("rank <= floor(size / 4) + 1 and often > 1")
+        .groupBy("shingle", "group")
+        .agg(
+            F.first("part").alias("part"),
+            F.min("size").alias("least"),
+            F.max(F.col("size") - F.col("rank") + 1).alias("rest"),
+            F.max(F.expr("rank <= floor(size / 7) + 1")).alias("early"),
+        )
+    )
+    other = first.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("group", "part", "least", "rest")])
+    enough = "part <> part_b and 7 * least(rest, rest_b) >= 3 * (least + least_b)"
+    pairs = first.where("early").join(other, "shingle").where(enough)
+    return pairs.select(F.least("group", "group_b").alias("a"), F.greatest("group", "group_b").alias("b")).distinct()
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -277,20 +304,35 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     to_centre = saved(_centre_pairs(runs), "join-centres")
     sets = _fetch(docs, members, to_centre.select(F.col("a").alias("key")).union(to_centre.select("b")), key, text)
-    linked = _compare(to_centre, sets).where("linked")
+    linked = _compare(to_centre.select("a", "b").distinct(), sets).where("linked")
+    first = linked.join(to_centre.where("turn = 0"), ["a", "b"])
     # A centre that joined another one keeps its link, but leads no group.
-    led = saved(linked.join(linked.select(F.col("a").alias("b")), "b", "left_anti").select(F.col("a").alias("key"), F.col("b").alias("group"), "distance"), "join-groups")
-    grouped = saved(runs.join(led, "key", "left").withColumn("group", F.coalesce("group", "key")), "join-grouped")
-    crowds = grouped.groupBy("run").agg((F.count_distinct("group") > CROWD).alias("crowded"))
+    leading = first.join(first.select(F.col("a").alias("b")), "b", "left_anti")
+    led = saved(leading.select(F.col("a").alias("key"), F.col("b").alias("group"), "distance"), "join-groups")
+    grouped = saved(
+        runs.join(led, "key", "left")
+        .join(components(linked), "key", "left")
+        .withColumns({"group": F.coalesce("group", "key"), "part": F.coalesce("root", "key")}),
+        "join-grouped",
+    )
+    # All sets of a run connected: nothing is left to find there.
+    crowd = (F.count_distinct("group") > CROWD) & (F.min("part") < F.max("part"))
+    crowds = grouped.groupBy("run").agg(crowd.alias("crowded"))
     pairs, short = _group_pairs(grouped, crowds)
     pairs, short = saved(pairs, "join-pairs"), saved(short, "join-short")
     more = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(short.select("key")).union(short.select("group"))
     sets_2 = _fetch(docs, members, more, key, text)
     between = _compare(pairs.union(_rare_pairs(short, sets_2)).distinct(), sets_2)
 
+    found = linked.select("a", "b").union(between.where("linked").select("a", "b"))
+    parts = components(found)
+    part = lambda n: parts.select(F.col("key").alias(n), F.col("root").alias(f"part_{n}"))
     radius = led.groupBy("group").agg(F.max("distance").alias("radius"))
     near = (
         between.where("not linked")
+        .join(part("a"), "a", "left")
+        .join(part("b"), "b", "left")
+        .where("coalesce(part_a, a) <> coalesce(part_b, b)")
         .join(radius.select(F.col("group").alias("a"), F.col("radius").alias("ra")), "a", "left")
         .join(radius.select(F.col("group").alias("b"), F.col("radius").alias("rb")), "b", "left")
         .where("distance <= 0.25 + coalesce(ra, 0) + coalesce(rb, 0) + 1e-9 and (ra is not null or rb is not null)")
@@ -306,8 +348,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     members_linked = _compare(inner, sets.union(sets_2).dropDuplicates(["key"])).where("linked")
 
-    edges = linked.select("a", "b").union(between.where("linked").select("a", "b")).union(members_linked.select("a", "b"))
-    roots = components(edges)
+    roots = components(found.union(members_linked.select("a", "b")))
     least = members.where("key is not null").groupBy("key").agg(F.min("_id").alias("least"))
     rooted = least.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     named = rooted.select("key", "root").join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("key", "component_id")

@@ -53,7 +53,11 @@ class WordFeatures:
 
 def _features() -> Callable:
     features = WordFeatures()
-    return lambda texts: [[features(t).astype(np.int32) for t in texts]]
+    return lambda texts: [[features(t).astype(np.int32).tobytes() for t in texts]]
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.int32)
 
 
 class ToxicityChain:
@@ -80,27 +84,31 @@ def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
     return float((p[order[at]] + p[order[min(at + 1, len(y) - 1)]]) / 2)
 
 
+def sample_rows(rows: DataFrame, about: int, key: str) -> DataFrame:
+    """About ``about`` rows, or all if there are fewer, chosen by a hash of ``key``."""
+    share = min(1.0, about / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(29)), F.lit(1 << 30)) < share * (1 << 30))
+
+
 def fit_chain(labelled: DataFrame, categories: list[str], fit_rows: int = FIT_ROWS, key: str = "doc_id", text: str = "text") -> ToxicityChain:
     """Fits the chain to the 0/1 columns ``categories``, in that order.
 
     At most about ``fit_rows`` rows are used, chosen by a hash of ``key``; rows with a null
     in a category are ignored.  A category without positives gets probability near 0.
     """
-    rows = labelled.dropna(subset=categories)
-    share = min(1.0, fit_rows / max(1, rows.count()))
-    chosen = F.pmod(F.xxhash64(F.col(key), F.lit(29)), F.lit(1 << 30)) < share * (1 << 30)
+    rows = sample_rows(labelled.dropna(subset=categories), fit_rows, key)
     names = [f"_y{i}" for i in range(len(categories))]
     sample = map_texts(
-        rows.where(chosen).withColumns({n: F.col(c).cast("int") for n, c in zip(names, categories)}),
+        rows.withColumns({n: F.col(c).cast("int") for n, c in zip(names, categories)}),
         _features,
-        "_words array<int>",
+        "_words binary",
         [key, *names],
         text,
     )
     data = sample.toPandas().sort_values(key, kind="stable")
     size = BUCKETS + len(categories)
     fold = np.arange(len(data)) % FOLDS
-    x = [(np.asarray(w, np.int64), np.ones(len(w))) for w in data["_words"]]
+    x = [(w, np.ones(len(w), np.float32)) for w in map(_numbers, data["_words"])]
     weights, earlier = [], np.zeros((len(data), 0))
     for name in names:
         y = data[name].to_numpy(np.int64)
@@ -152,8 +160,9 @@ def seeded_category(toxic: str, words: list[str], text: str = "text") -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity categories and verdict of every document, learnt from the labelled ones."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").dropna()
+    # No more labels than the chain is fitted on: they go to the texts, not the texts to them.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample_rows(labels, FIT_ROWS, "doc_id")), "doc_id")
     labelled = labelled.withColumns({c: seeded_category("toxic", words) for c, words in CATEGORIES.items()})
     chain = fit_chain(labelled, [*CATEGORIES, "toxic"])
     return score_toxicity(docs, chain, ["doc_id"])
