@@ -338,10 +338,15 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .where("distance <= 0.25 + coalesce(ra, 0) + coalesce(rb, 0) + 1e-9 and (ra is not null or rb is not null)")
     )
     own = led.select("key", "group", "distance").union(led.select("group", "group", F.lit(0.0)).distinct())
-    side = lambda n: own.select(F.col("key").alias(f"key_{n}"), F.col("group").alias(n), F.col("distance").alias(f"d{n}"))
+
+    def with_members(rows: DataFrame, n: str, other_radius: str) -> DataFrame:
+        """Members of group ``n`` that may be near enough to some member of the other group."""
+        side = own.select(F.col("key").alias(f"key_{n}"), F.col("group").alias(f"of_{n}"), F.col("distance").alias(f"d{n}"))
+        reach = F.expr(f"distance <= 0.25 + d{n} + coalesce({other_radius}, 0) + 1e-9")
+        return rows.join(side, (F.col(n) == F.col(f"of_{n}")) & reach, "left")
+
     inner = (
-        near.join(side("a"), "a", "left")
-        .join(side("b"), "b", "left")
+        with_members(with_members(near, "a", "rb"), "b", "da")
         .where("distance <= 0.25 + coalesce(da, 0) + coalesce(db, 0) + 1e-9")
         .select(F.coalesce("key_a", "a").alias("a"), F.coalesce("key_b", "b").alias("b"))
         .distinct()
