@@ -127,7 +127,7 @@ def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS, key: str =
         share = F.when(F.col(lang) == name, min(1.0, fit_rows / len(languages) / sizes[name])).otherwise(share)
     chosen = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1 << 30)) < share * (1 << 30)
     sample = map_texts(rows.where(chosen), _counts, "_buckets array<int>, _counts array<int>", [key, lang], text).toPandas()
-    sample = sample[sample["_buckets"].map(len) > 0].sort_values(key, kind="stable")
+    sample = sample[sample["_buckets"].map(len) > 0].sort_values(key, kind="stable").sample(frac=1, random_state=0)
     idf = np.log((1 + sum(sizes.values())) / (1 + document_frequencies(rows, text))) + 1
     # Term frequencies are shares of a text's n-grams; the factor brings them near 1.
     x = [

@@ -105,7 +105,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], fit_rows: int = FIT_RO
         [key, *names],
         text,
     )
-    data = sample.toPandas().sort_values(key, kind="stable")
+    data = sample.toPandas().sort_values(key, kind="stable").sample(frac=1, random_state=0)
     size = BUCKETS + len(categories)
     fold = np.arange(len(data)) % FOLDS
     x = [(w, np.ones(len(w), np.float32)) for w in map(_numbers, data["_words"])]
