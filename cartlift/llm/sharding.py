@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlift.llm.tables import saved
+
 
 def text_bytes(text: str = "text") -> Column:
     """UTF-8 bytes of a text plus one for its separator; a null text has none."""
@@ -25,12 +27,8 @@ def assign_shards(sized: DataFrame, shards: int, key: str = "doc_id", size: str
     be positive; an empty table gives an empty result.
     """
     order = [F.col(key).asc_nulls_first(), F.col(size)]
-    laid = (
-        sized.drop("shard", "slot")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
+    laid = saved(
+        sized.drop("shard", "slot").repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "shard-rows"
     )
     # One row per partition, so the window below and the broadcast stay small.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
