@@ -96,26 +96,20 @@ def basket_profiles(lines: DataFrame, with_values: bool = False) -> DataFrame:
     return with_time_features(_summary_from_item_totals(item_totals(lines), extra))
 
 
-def item_count_matrix(lines: DataFrame, items: list[str] | None = None, max_columns: int = 10000) -> DataFrame:
-    """Wide receipt-by-product count table, zero-filled, one column per product sorted by name.
+def item_count_matrix(lines: DataFrame, items: list[str]) -> DataFrame:
+    """Wide receipt-by-product count table: a column for each of ``items``, sorted by name and
+    zero-filled, and ``other_items``, a map with the counts of all other names.
 
-    Product names become column names, so the number of distinct products is checked against
-    ``max_columns`` before the pivot; pass ``items`` to choose the columns explicitly.  Names
-    that differ only in case are distinct products, so the pivot runs on positions and the
-    names are attached last (Spark resolves column names case-insensitively).
+    ``items`` is a catalogue, so the width does not grow with the lines.  Column names do not
+    tell cases apart: of names that differ only in case, the first has a column.
     """
-    counts = basket_item_counts(lines)
-    if items is None:
-        rows = counts.select("product_name").distinct().orderBy("product_name").limit(max_columns + 1).collect()
-        if len(rows) > max_columns:
-            raise ValueError(f"more than {max_columns} distinct products; pass items= to choose columns")
-        items = [r[0] for r in rows]
-    items = sorted(set(items))
-    index = F.create_map(*[x for i, name in enumerate(items) for x in (F.lit(name), F.lit(i))])
-    coded = counts.withColumn("_i", F.try_element_at(index, F.col("product_name"))).where(F.col("_i").isNotNull())
-    wide = coded.groupBy("receipt_id").pivot("_i", list(range(len(items)))).agg(F.sum("n"))
-    filled = wide.select("receipt_id", *[F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("bigint") for i in range(len(items))])
-    return filled.toDF("receipt_id", *items)
+    columns: dict[str, str] = {}
+    for name in sorted(set(items)):
+        columns.setdefault(name.lower(), name)
+    own = F.col("product_name").isin(list(columns.values()))
+    other = F.collect_list(F.when(~own, F.struct("product_name", "n")))
+    counts = [F.sum(F.when(F.col("product_name") == name, F.col("n")).otherwise(0)).alias(name) for name in columns.values()]
+    return basket_item_counts(lines).groupBy("receipt_id").agg(*counts, F.map_from_entries(other).alias("other_items"))
 
 
 def basket_feature_table(lines: DataFrame) -> DataFrame:

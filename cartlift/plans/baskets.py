@@ -86,8 +86,9 @@ where receipt_id is not null and product_name is not null group by receipt_id, p
 
 
 def basket_item_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide receipt-by-product count table, zero-filled, columns sorted by name."""
-    return B.item_count_matrix(Tables(spark, tables_dir).receipt_lines)
+    """Wide receipt-by-product count table with a column for each product of the catalogue."""
+    menu = spark.read.parquet(f"{tables_dir}/menu_products.parquet").select("product_name")
+    return B.item_count_matrix(Tables(spark, tables_dir).receipt_lines, [r[0] for r in menu.collect()])
 
 
 def basket_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:

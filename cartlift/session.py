@@ -43,8 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = tempfile.mkdtemp(prefix="cartlift-")
     spark.sparkContext.setCheckpointDir(d)
-    spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

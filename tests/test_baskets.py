@@ -55,12 +55,13 @@ def test_feature_table_keeps_kinds_apart(spark):
     assert binary[("context", "hour")] == 0 and binary[("context", "cart_size")] == 1
 
 
-def test_item_matrix_case_variants(spark):
-    wide = B.item_count_matrix(lines(spark, ROWS))
-    assert wide.columns[1:] == sorted(wide.columns[1:])
-    assert "DIP A" in wide.columns and "dip a" in wide.columns
-    row = [r for r in wide.collect() if r[0] == 2][0]
-    assert row[wide.columns.index("dip a")] == 2
+def test_item_matrix_is_written_whole(spark, tmp_path):
+    wide = B.item_count_matrix(lines(spark, ROWS), ["side", "dip a", "DIP A", "never sold"])
+    wide.write.parquet(str(tmp_path / "matrix"))
+    back = spark.read.parquet(str(tmp_path / "matrix"))
+    assert back.columns == ["receipt_id", "DIP A", "never sold", "side", "other_items"]
+    got = {r[0]: sum(r[1:4]) + sum(r["other_items"].values()) for r in back.collect()}
+    assert got == {r[0]: r[1] for r in B.basket_item_counts(lines(spark, ROWS)).groupBy("receipt_id").agg({"n": "sum"}).collect()}
 
 
 def test_selection_exact_names(spark):
