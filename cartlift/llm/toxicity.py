@@ -68,6 +68,8 @@ class ToxicityChain:
         self.names, self.weights, self.threshold = names, weights, threshold
 
     def probabilities(self, words: np.ndarray) -> list[float]:
+        if not len(words):
+            return [0.0] * len(self.names)
         out: list[float] = []
         for w in self.weights:
             x = w[words].sum() + w[BUCKETS : BUCKETS + len(out)] @ np.array(out) + w[-1]
@@ -133,7 +135,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], fit_rows: int = FIT_RO
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, keep: list[str], text: str = "text") -> DataFrame:
     """Adds ``p_<category>`` for every category and ``is_toxic``, the verdict on the last.
 
-    A null or empty text has no words and gets the probabilities of the bias alone.
+    A text without words, or null, has probability 0 in every category.
     """
     sent = docs.sparkSession.sparkContext.broadcast(chain)
 
