@@ -11,7 +11,7 @@ from cartlift.operators.datasets import candidate_datasets
 from cartlift.operators.models import logistic as L
 from cartlift.operators.models.knn import knn_scores
 from cartlift.operators.models.naive_bayes import naive_bayes_fit, naive_bayes_scores
-from cartlift.operators.models.trees import adaboost_scores, tree_scores
+from cartlift.operators.models.trees import adaboost_scores, tree_leaves, tree_scores
 from helpers import lines
 
 # Ten made-up baskets with a given split (September 2025).
@@ -222,11 +222,12 @@ def test_tree_keeps_both_leaves(spark):
     assert got == pytest.approx([0.2, 0.4])
 
 
-def _brute_tree(rows, max_depth, min_split, min_leaf):
-    """Plain-Python entropy tree over dict rows: returns a function row -> leaf share."""
+def _entropy(p):
+    return -sum(x * math.log2(x) for x in (p, 1 - p) if x > 0)
 
-    def h(p):
-        return -sum(x * math.log2(x) for x in (p, 1 - p) if x > 0)
+
+def _brute_tree(rows, max_depth, min_split, min_leaf, h=_entropy):
+    """Plain-Python tree over dict rows of weight ``w``: returns a function row -> leaf share."""
 
     def value(r, kind, f):
         return r["items"].get(f, 0) if kind == "item" else r[f]
@@ -234,19 +235,19 @@ def _brute_tree(rows, max_depth, min_split, min_leaf):
     feats = sorted({("context", f) for f in ("cart_size", "hour")} | {("item", f) for r in rows for f in r["items"]})
 
     def grow(part, depth):
-        n, q = len(part), sum(r["label"] for r in part)
+        n, q = sum(r["w"] for r in part), sum(r["w"] * r["label"] for r in part)
         leaf = ("leaf", q / n)
-        if depth >= max_depth or n < min_split or q in (0, n) or n < 2 * min_leaf:
+        if depth >= max_depth or len(part) < min_split or len({r["label"] for r in part}) < 2:
             return leaf
         cands = []
         for kind, f in feats:
-            vs = sorted({value(r, kind, f) for r in part})
+            vs = sorted({value(r, kind, f) for r in rows})
             for a, b in zip(vs, vs[1:]):
                 t = (a + b) / 2
                 left = [r for r in part if value(r, kind, f) <= t]
-                nl, ql = len(left), sum(r["label"] for r in left)
-                if nl < min_leaf or n - nl < min_leaf:
+                if len(left) < min_leaf or len(part) - len(left) < min_leaf:
                     continue
+                nl, ql = sum(r["w"] for r in left), sum(r["w"] * r["label"] for r in left)
                 g = h(q / n) - nl / n * h(ql / nl) - (n - nl) / n * h((q - ql) / (n - nl))
                 cands.append((g, kind, f, t))
         if not cands:
@@ -268,8 +269,9 @@ def _brute_tree(rows, max_depth, min_split, min_leaf):
     return score
 
 
-def test_tree_matches_brute_force(spark):
-    # Made-up baskets: two products with repeated counts, cart size and hour with ties.
+@pytest.fixture(scope="module")
+def small_baskets(spark):
+    """Made-up baskets: two products with repeated counts, cart size and hour with ties."""
     rng = np.random.default_rng(7)
     schema = (
         "candidate string, receipt_id long, split string, label int, item_counts map<string,bigint>, cart_size bigint, "
@@ -278,19 +280,45 @@ def test_tree_matches_brute_force(spark):
     rows = []
     for i in range(160):
         items = {p: int(rng.integers(1, 3)) for p in ("a", "b") if rng.random() < 0.5}
-        r = {"items": items, "cart_size": int(rng.integers(1, 6)), "hour": int(rng.integers(10, 14))}
+        r = {"items": items, "cart_size": int(rng.integers(1, 6)), "hour": int(rng.integers(10, 14)), "w": 1.0}
         r["label"] = int((r["cart_size"] + items.get("a", 0) + rng.random() * 2) > 4)
         r["id"], r["split"] = i + 1, "train" if i < 120 else "test"
         rows.append(r)
     data = [("c", r["id"], r["split"], r["label"], r["items"], r["cart_size"], 0, 0.0, 0, r["hour"], 0) for r in rows]
-    ds = spark.createDataFrame(data, schema)
-    train, test = ds.where("split = 'train'"), ds.where("split = 'test'")
+    ds = spark.createDataFrame(data, schema).repartition(3)
+    return rows, ds.where("split = 'train'"), ds.where("split = 'test'")
+
+
+def test_tree_matches_brute_force(small_baskets):
+    rows, train, test = small_baskets
     score = _brute_tree([r for r in rows if r["split"] == "train"], 4, 8, 3)
     got = {r["receipt_id"]: r["probability"] for r in tree_scores(train, test, max_depth=4, min_split=8, min_leaf=3).collect()}
-    want = {r["id"]: score(r) for r in rows if r["split"] == "test"}
-    assert set(got) == set(want)
-    for k, v in want.items():
-        assert abs(got[k] - v) < 1e-12, k
+    assert got == pytest.approx({r["id"]: score(r) for r in rows if r["split"] == "test"}, abs=1e-12)
+
+
+def test_boosting_rounds_match_brute_force(small_baskets):
+    rows, train, test = small_baskets
+    rows = [dict(r) for r in rows]
+    learn = [r for r in rows if r["split"] == "train"]
+    votes, total = {r["id"]: 0.0 for r in rows}, 0.0
+    for _ in range(4):
+        score = _brute_tree(learn, 2, 2, 1, lambda p: 2 * p * (1 - p))
+        error = sum(r["w"] for r in learn if (score(r) > 0.5) != r["label"]) / sum(r["w"] for r in learn)
+        assert 0 < error < 0.5
+        alpha = math.log((1 - error) / error)
+        total += alpha
+        for r in rows:
+            votes[r["id"]] += alpha if score(r) > 0.5 else -alpha
+        for r in learn:
+            r["w"] *= math.exp(alpha) if (score(r) > 0.5) != r["label"] else 1
+    got = {r["receipt_id"]: r["probability"] for r in adaboost_scores(train, test, rounds=4, max_depth=2).collect()}
+    assert got == pytest.approx({r["id"]: 1 / (1 + math.exp(-2 * votes[r["id"]] / total)) for r in rows if r["split"] == "test"})
+
+
+def test_tree_without_train_rows_scores_null(small_baskets):
+    _, train, test = small_baskets
+    got = tree_leaves(train.limit(0), test)
+    assert got.count() == 40 and got.where("probability is not null or leaf_rows is not null").count() == 0
 
 
 def test_adaboost_separable_single_round(spark):
