@@ -262,36 +262,13 @@ def _add(a, b):
     return tuple(p + q for p, q in zip(a, b))
 
 
-def _gd_loop(blocks_list, spec, rate, steps, l2):
-    """All steps over blocks held by one task (the data sit in one partition)."""
-    dim = spec.dim
-    w, b, costs = np.zeros(dim), 0.0, []
-    m = sum(len(bl[4]) for bl in blocks_list)
-    if m == 0:
-        return w, b, costs
-    for t in range(steps + 1):
-        g, gb, loss = np.zeros(dim), 0.0, 0.0
-        for bl in blocks_list:
-            gi, gbi, li, _ = _gd_pass(bl, w, b, spec)
-            g, gb, loss = g + gi, gb + gbi, loss + li
-        if t >= 1:
-            costs.append(loss / m + l2 * float(w @ w) / (2 * m))
-        if t < steps:
-            w, b = w - rate * (g / m + l2 * w / m), b - rate * gb / m
-    return w, b, costs
-
-
 def gradient_descent(blocks, spec: ModelSpec, rate: float = 0.1, steps: int = 1000, l2: float = 0.1):
     """Fixed-step full-batch gradient descent with L2 on the weights (not the bias).
 
     Returns (weights, bias, costs) where costs[i] is the regularised log loss after step
     i + 1, recomputed from the updated weights with probabilities clipped to
-    [1e-10, 1 - 1e-10].  When the blocks sit in one partition (small data, coalesced by the
-    caller) the steps run inside that partition's task; otherwise each step is one
-    distributed gradient pass.
+    [1e-10, 1 - 1e-10].  Each step is one distributed gradient pass.
     """
-    if blocks.getNumPartitions() == 1:
-        return blocks.mapPartitions(lambda it: [_gd_loop(list(it), spec, rate, steps, l2)]).collect()[0]
     if blocks.isEmpty():
         return np.zeros(spec.dim), 0.0, []
     w, b, costs = np.zeros(spec.dim), 0.0, []
@@ -338,6 +315,8 @@ def newton_l2(blocks, specs: dict, l2: float = 1.0, tol: float = 1e-10, max_iter
     Equivalent to mean log loss + ||w||^2 / (2m) with C = 1 / l2.  Returns key -> theta
     (weights then bias), or None for a model whose train rows hold one label.
     """
+    if blocks.isEmpty():
+        return dict.fromkeys(specs)
     thetas = {k: np.zeros(s.dim + 1) for k, s in specs.items()}
     prev = {k: None for k in specs}
     last = {k: None for k in specs}
@@ -369,9 +348,8 @@ def newton_l2(blocks, specs: dict, l2: float = 1.0, tol: float = 1e-10, max_iter
             thetas[k] = theta - step
             if np.max(np.abs(step)) < tol:
                 done[k] = thetas[k]
-    for k in thetas:
-        if k not in done:
-            done[k] = thetas[k]
+    if len(done) < len(thetas):
+        raise RuntimeError(f"no convergence after {max_iter} steps: {sorted(thetas.keys() - done.keys())}")
     return {k: (None if k in single else v) for k, v in done.items()}
 
 

@@ -8,15 +8,19 @@ the jobs with them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.operators import baskets as B
 from cartlift.operators import selection as S
 from cartlift.operators.splits import basket_split
-from cartlift.plans.storage import read_table, write_table
+from cartlift.plans.storage import read_table, saved, write_table
 from cartlift.session import job_dir
-from cartlift.sources import Tables
+from cartlift.sources import Tables, read_receipt_csv
+
+log = logging.getLogger(__name__)
 
 ANCHOR = "Golden Cutlet"
 DEFAULT_LIST = "dips_a"
@@ -27,6 +31,19 @@ def receipt_data_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.receipt_profile(Tables(spark, tables_dir).receipt_lines)
 
 
+def load_receipt_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Typed lines of the till's CSV, written to the shared folder; logs their size and span.
+
+    A time text that is no date-time ends the load before anything can read its result.
+    """
+    lines = saved(read_receipt_csv(spark, csv_path), "receipt-csv")
+    p = B.receipt_profile(lines).first()
+    log.info("%d lines, %d receipts, %d products, %s to %s", p.n_rows, p.n_receipts, p.n_products, p.first_ts, p.last_ts)
+    return lines
+
+
+RECEIPT_CSV_LOAD_SQL = "select receipt_id, receipt_ts, product_name, line_price from receipt_lines"
+
 RECEIPT_DATA_PROFILE_SQL = """
 select count(*) as n_rows, 6 as n_columns, count(distinct receipt_id) as n_receipts,
        count(distinct product_name) as n_products, min(receipt_ts) as first_ts, max(receipt_ts) as last_ts

@@ -8,8 +8,34 @@ half-replaced table visible.  (A table format with atomic commits would do this
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
+
+from cartlift.session import shared_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh folder of the shared folder and reads it back.
+
+    A job that needs the rows several times reads the result instead of repeating the work,
+    also after executors are lost, and never sees the rows of an earlier job.
+    """
+    path = f"{shared_dir(df.sparkSession)}/cartlift/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def content_key(df: DataFrame) -> str:
+    """Row count and order-free checksum of ``df``: what was computed from equal rows can be
+    used again, and a changed table has another key."""
+    fields = df.schema.fields
+    values = [F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name) for f in fields]
+    total = F.sum(F.xxhash64(*values).cast("decimal(38,0)"))
+    n, checksum = df.agg(F.count(F.lit(1)), total).first()
+    return f"{n}-{checksum or 0}"
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -19,7 +19,7 @@ from cartlift.operators import selection as S
 from cartlift.operators.baskets import basket_profiles, item_mean_prices
 from cartlift.operators.datasets import align_item_counts, candidate_datasets, label_balance, train_vocabulary
 from cartlift.operators.models.naive_bayes import NB_CONTEXT, naive_bayes_fit, naive_bayes_scores
-from cartlift.plans.storage import read_table, write_table
+from cartlift.plans.storage import read_table, saved, write_table
 from cartlift.session import job_dir
 from cartlift.sources import Tables
 
@@ -27,29 +27,16 @@ DEFAULT_LIST = "dips_a"
 KS = (1, 3, 5)
 
 
-_sessions: dict = {}
-
-
 class UpsellData:
     """Shared inputs of the upsell jobs for one table folder and candidate list.
 
-    One instance per session and input: the per-receipt profiles are persisted once and every
-    branch of every job expands them per candidate, instead of re-running the basket
-    shuffle per branch (column pruning makes the branches differ, so Spark would not reuse
-    the exchange on its own).
+    Every job has its own instance: the per-receipt profiles are written once and every
+    branch of the job expands them per candidate, instead of re-running the basket shuffle
+    per branch (column pruning makes the branches differ, so Spark would not reuse the
+    exchange on its own).
     """
 
-    def __new__(cls, spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST, totals: str = "full"):
-        key = (spark.sparkContext.applicationId, tables_dir, list_name, totals)
-        if key not in _sessions:
-            _sessions[key] = super().__new__(cls)
-            _sessions[key]._ready = False
-        return _sessions[key]
-
     def __init__(self, spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST, totals: str = "full"):
-        if self._ready:
-            return
-        self._ready = True
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
@@ -66,8 +53,8 @@ class UpsellData:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """One row per receipt (item-count map, totals, calendar), persisted."""
-        return basket_profiles(self.lines, with_values=self.totals == "without_target").persist()
+        """One row per receipt (item-count map, totals, calendar), written once."""
+        return saved(basket_profiles(self.lines, with_values=self.totals == "without_target"), "profiles")
 
     @cached_property
     def datasets(self) -> DataFrame:

@@ -38,17 +38,8 @@ CANDIDATE_LISTS_SCHEMA = T.StructType(
     ]
 )
 
-# Column names of the till's own CSV export, in the order the till writes them.
-CSV_COLUMNS = {
-    "id_bon": "receipt_id",
-    "data_bon": "receipt_ts",
-    "retail_product_name": "product_name",
-    "SalePriceWithVAT": "line_price",
-}
-
-# A candidate list is configuration: a handful of products.  Larger lists are refused
-# because they are collected to the driver and inlined into every plan.
-MAX_CANDIDATES = 1000
+# Stands for a field without text while CSV is read: a code point that no text may hold.
+NOT_TEXT = "\uffff"
 
 
 def read_receipt_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,17 +55,26 @@ def read_candidate_lists(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CANDIDATE_LISTS_SCHEMA).parquet(path)
 
 
-def read_receipt_csv(spark: SparkSession, path: str, timestamp_format: str | None = None) -> DataFrame:
-    """A headed CSV of receipt lines as the till writes it, typed by column name.
+def read_receipt_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Receipt lines from the till's headed CSV, one row per record, found by column name.
 
-    Every field is read as text and cast by name, so extra or reordered columns do no harm.
-    Text that does not parse becomes null instead of failing the job.
+    Fields are quoted by ``"``, doubled inside a field, and may hold commas and line breaks.
+    An empty field is null, a quoted empty one is empty text.  Times have no zone.  A time
+    text that is no date-time ends the job with an error; an id or price that is no number
+    becomes null.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    ts = F.try_to_timestamp(F.col("data_bon"), F.lit(timestamp_format)) if timestamp_format else F.try_to_timestamp(F.col("data_bon"))
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", NOT_TEXT)
+        .csv(path)
+    )
+    ts = F.col("data_bon").try_cast("timestamp_ntz")
+    wrong = F.raise_error(F.concat(F.lit("no valid receipt time: "), F.col("data_bon"))).cast("timestamp_ntz")
     return raw.select(
         F.col("id_bon").try_cast("bigint").alias("receipt_id"),
-        ts.cast("timestamp_ntz").alias("receipt_ts"),
+        F.when(ts.isNull() & F.col("data_bon").isNotNull(), wrong).otherwise(ts).alias("receipt_ts"),
         F.col("retail_product_name").alias("product_name"),
         F.col("SalePriceWithVAT").try_cast("decimal(10,2)").alias("line_price"),
     )
@@ -83,18 +83,15 @@ def read_receipt_csv(spark: SparkSession, path: str, timestamp_format: str | Non
 def candidate_list(candidate_lists: DataFrame, list_name: str) -> list[tuple[str, int]]:
     """The ordered (product, position) pairs of one candidate list.
 
-    The list is a small configuration table; it is collected once and its size is checked.
+    The list is configuration, a handful of products, and becomes part of the plans.
     """
     rows = (
         candidate_lists.where(F.col("list_name") == list_name)
         .select("product_name", "candidate_pos")
         .distinct()
         .orderBy("candidate_pos")
-        .limit(MAX_CANDIDATES + 1)
         .collect()
     )
-    if len(rows) > MAX_CANDIDATES:
-        raise ValueError(f"candidate list {list_name!r} has more than {MAX_CANDIDATES} entries")
     return [(r["product_name"], int(r["candidate_pos"])) for r in rows]
 
 

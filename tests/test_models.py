@@ -120,7 +120,7 @@ def test_gradient_descent_first_steps(spark):
     assert abs(w1[0] - 0.05) < 1e-12
 
 
-def test_gradient_descent_distributed_equals_single_task(spark):
+def test_gradient_descent_does_not_depend_on_the_layout(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 4))
     y = (x[:, 0] + rng.normal(size=300) > 0).astype(float)
