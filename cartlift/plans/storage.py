@@ -1,15 +1,16 @@
 """Writing job outputs to the shared folder.
 
-Plain tables are written with overwrite semantics (a rerun replaces them).  Tables that a
-job replaces as a whole are written as numbered versions: a new version is written next to
-the old one and readers take the highest complete version, so a stopped job never leaves a
-half-replaced table visible.  (A table format with atomic commits would do this natively.)
+Plain tables are written with overwrite semantics (a rerun replaces them).  Tables that jobs
+correct are lists of commits, each with all rows of the keys it changes; readers take the
+newest rows of every key, so nothing else is rewritten and a stopped job changes nothing.
+(A table format with atomic commits would do this natively.)
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -46,24 +47,41 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version number under ``root``, or None."""
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
     try:
-        row = spark.read.parquet(root).select(F.max("version").alias("v")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return None if row is None or row["v"] is None else int(row["v"])
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Writes ``df`` as version ``version`` (an interrupted attempt is overwritten)."""
-    df.write.mode("overwrite").parquet(f"{root}/version={version}")
+def commit_rows(rows: DataFrame, root: str) -> None:
+    """Adds ``rows`` to the table at ``root``, in one step: they count once a line in its list of
+    commits names their folder.  What a stopped job wrote before that is never read.
 
-
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    v = latest_version(spark, root) if version is None else version
-    if v is None:
+    Rows equal to those of the last commit are not added again, so a job may be rerun.
+    """
+    spark, folder = rows.sparkSession, f"c{uuid.uuid4().hex}"
+    rows.write.parquet(f"{root}/data/commit={folder}")
+    content = content_key(spark.read.schema(rows.schema).parquet(f"{root}/data/commit={folder}"))
+    done = read_if_any(spark, f"{root}/commits")
+    last = None if done is None else done.orderBy(F.desc("version")).first()
+    if last is None or last["content"] != content:
+        line = spark.createDataFrame([(folder, last["version"] + 1 if last else 0, content)], "commit string, version long, content string")
+        line.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+
+
+def newest_rows(spark: SparkSession, root: str, key: str) -> DataFrame | None:
+    """Of every ``key``, the rows of the last commit that has it; None without a commit."""
+    done = read_if_any(spark, f"{root}/commits")
+    if done is None:
         return None
-    return spark.read.parquet(f"{root}/version={v}")
+    folders = [f"{root}/data/commit={r['commit']}" for r in done.select("commit").collect()]
+    rows = spark.read.option("basePath", f"{root}/data").parquet(*folders)
+    names = [c for c in rows.columns if c != "commit"]
+    rows = rows.join(F.broadcast(done.select("commit", "version")), "commit")
+    if len(folders) > 1:
+        rows = rows.join(rows.groupBy(key).agg(F.max("version").alias("version")), [key, "version"])
+    return rows.select(*names)
