@@ -153,10 +153,12 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str =
 
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """Documents whose language is recognised with probability ``least`` or more."""
-    names = docs.columns
-    judged = identify(docs, fit_language_model(docs), names)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*names)
+    """Documents whose language is recognised with probability ``least`` or more, with all
+    their columns, whatever the names."""
+    # Whole rows travel as one column, so that none of theirs gives way to the prediction's.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    judged = identify(rows, fit_language_model(docs), ["row"])
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlift.llm.tables import map_texts
@@ -139,7 +140,8 @@ def scanner(base: dict[str, str] = NOTICES, more: dict[str, str] = MORE_NOTICES)
                     expressions.append(expression)
                     grades.append(value[0])
                     labels |= value[1]
-        at = [line.count(" ", 0, start + 1) - 1 for start in places]
+        before = np.cumsum([0, *(len(w) + 1 for w in words)]) if places else ()  # characters before each word
+        at = np.searchsorted(before, places).tolist()
         return (
             len(words),
             len(at),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlift.llm.contamination import benchmark_matches, drop_contaminated
-from cartlift.llm.language import fit_language_model, identify
+from cartlift.llm.language import fit_language_model, identify, keep_identified
 from cartlift.llm.licenses import evaluate, scan_licenses
 from cartlift.llm.near_duplicates import drop_near_duplicates, link_documents
 from cartlift.llm.toxicity import fit_chain, score_toxicity
@@ -122,6 +122,21 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert [(r["lang_pred"], r["score"]) for r in odd] == [("und", 0.0)] * 3
 
 
+def test_rows_in_a_known_language_stay_whole(spark):
+    langs = ["en", "de"] * 40
+    texts = ["the thing with which " * 3 if x == "en" else "der über schön nicht " * 3 for x in langs]
+    docs = table(spark, [*texts, None, "12 %"], [*langs, "en", None]).selectExpr("*", "-doc_id as score", "'mine' as lang_pred")
+    kept = keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["score"], r["lang_pred"]) for r in kept.collect()) == [(i, -i, "mine") for i in range(80)]
+
+
+def test_licence_places_in_a_long_text(spark):
+    text = "x " * 3 + "é MIT license, " * 50_000
+    row = scan_licenses(table(spark, [text]), ["doc_id"]).first()
+    assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (150_003, 50_000, 4, 150_001)
+
+
 def test_toxic_words_are_learnt(spark):
     draw = random.Random(4)
     toxic = [i % 3 == 0 for i in range(300)]
