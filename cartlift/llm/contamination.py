@@ -2,12 +2,16 @@
 
 An item may differ from a passage by a budget of k edits.  Cut into k + 1 pieces, one of them
 must then occur unchanged: an automaton finds the pieces, and Myers' bit-parallel algorithm
-computes the edit distance around each hit.
+computes the edit distance around each hit.  Items too short for an edit are found where they
+occur unchanged as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +20,34 @@ from pyspark.sql import functions as F
 from cartlift.llm.tables import map_texts
 
 EDIT_SHARE = 0.05  # edits allowed for each character of an item
-LEAST_WORDS = 8  # shorter items are common phrases: finding one proves nothing
 ITEMS_PER_PASS = 20_000  # items whose pieces one automaton holds (tens of MB); more take more passes
 _WORDS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
+# Thai to Burmese, Khmer, kana and Chinese characters: written without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
+@cache
+def _sign(char: str) -> bool:
+    """Whether a character beyond ASCII is punctuation, a symbol or a space."""
+    return char > "\x7f" and unicodedata.category(char)[0] in "PSZ"
 
 
 def normalised(text: bytes | None) -> str:
     """Lower-cased words joined by single spaces, one character per UTF-8 byte."""
-    return b" ".join((text or b"").decode("utf-8", "replace").lower().encode().translate(_WORDS).split()).decode("latin-1")
+    line = (text or b"").decode("utf-8", "replace").lower()
+    if not line.isascii():
+        for sign in filter(_sign, set(line)):
+            line = line.replace(sign, " ")
+    return b" ".join(line.encode().translate(_WORDS).split()).decode("latin-1")
+
+
+def parted(line: str, at: int) -> bool:
+    """Whether a word of the normalised ``line`` can begin or end at ``at``."""
+    if at in (0, len(line)) or " " in line[at - 1 : at + 1]:
+        return True
+    before = line[max(0, at - 4) : at].encode("latin-1").decode("utf-8", "ignore")[-1:]
+    after = line[at : at + 4].encode("latin-1").decode("utf-8", "ignore")[:1]
+    return bool(_UNSPACED.search(before + after)) and not unicodedata.category(after).startswith("M")
 
 
 def closest(pattern: str, masks: dict[str, int], text: str) -> tuple[int, int]:
@@ -52,14 +76,16 @@ def closest(pattern: str, masks: dict[str, int], text: str) -> tuple[int, int]:
 class Matcher:
     """Finds items (id, UTF-8 text) in texts."""
 
-    def __init__(self, items: list[tuple[int, bytes]], edit_share: float = EDIT_SHARE, least_words: int = LEAST_WORDS):
+    def __init__(self, items: list[tuple[int, bytes]], edit_share: float = EDIT_SHARE):
         self.items: list[tuple[int, str, int, dict[str, int]]] = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for key, text in items:
             line = normalised(text)
-            if line.count(" ") + 1 < least_words:
+            characters = line.encode("latin-1").decode("utf-8")
+            if not any(map(str.isalnum, characters)):
                 continue
-            budget = int(len(line) * edit_share)
+            # Edits count bytes, as the lines do; whether an item has room for any is up to its characters.
+            budget = int(len(line) * edit_share) if int(len(characters) * edit_share) else 0
             masks: dict[str, int] = {}
             for i, char in enumerate(line):
                 masks[char] = masks.get(char, 0) | 1 << i
@@ -86,6 +112,10 @@ class Matcher:
                 start = end + 1 - length - offset  # where the item would begin without edits before the piece
                 if found.get(number) == 0 or (number, start) in tried:
                     continue
+                if not budget:
+                    if parted(line, start) and parted(line, end + 1):
+                        found[number] = 0
+                    continue
                 tried.add((number, start))
                 if line.startswith(item, max(start, 0)):
                     found[number] = 0
@@ -119,7 +149,8 @@ def _search(matcher_items: list[tuple[int, bytes]]) -> Callable:
 def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """One row per document and item found in it: ``key``, ``item``, ``distance`` in edits.
 
-    Null and empty texts match nothing; of items with the same text the least id is reported.
+    Every item with a letter or digit is searched.  Null and empty texts match nothing; of items
+    with the same text the least id is reported.
     """
     found = None
     for lot in _passes(items, item, text):

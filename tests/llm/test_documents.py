@@ -92,6 +92,17 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {2, 3, 4} <= {r["doc_id"] for r in drop_contaminated(docs, items).collect()}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # Questions and documents made up for the test.
+    question = "北方大陆最高的山叫什么名字，谁在冬天第一个登上了它的山顶？"
+    items = [(1, "Who wrote “Emma”?"), (2, question), (3, "最高的山？"), (4, "?!"), (5, "？"), (6, "ภูเขา"), (7, "42")]
+    texts = ['x who wrote "EMMA" y', "who wrote emmanuel", f"问题：{question}答案", "哪座是最高的山。", "สูงภูเขาที่", "142 ?! ？", "of 42.", "最高的河"]
+    items, docs = spark.createDataFrame(items, "item_id long, text string"), table(spark, texts)
+    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in benchmark_matches(docs, items).collect()}
+    assert found == {(0, 1, 0), (2, 2, 0), (2, 3, 0), (3, 3, 0), (4, 6, 0), (6, 7, 0)}
+    assert {r["doc_id"] for r in drop_contaminated(docs, items).collect()} == {1, 5, 7}
+
+
 def test_licence_expressions():
     assert evaluate("MIT") == (1.0, {"mit"})
     assert evaluate("GPL-2.0-only OR MIT") == (1.0, {"gpl", "mit"})
