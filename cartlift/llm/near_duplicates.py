@@ -141,12 +141,12 @@ def in_filter(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _fetch(docs: DataFrame, members: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
+def _fetch(docs: DataFrame, members: DataFrame, keys: DataFrame, text: str) -> DataFrame:
     """Shingle sets (``key``, ``content``) of ``keys``, computed again from one document each."""
-    chosen = saved(members.join(keys.select("key").distinct(), "key").groupBy("key").agg(F.min("_id").alias(key)), "join-chosen")
-    texts = in_filter(docs.select(key, text), chosen, key).where("_maybe")
-    found = map_texts(texts, _contents, "content binary", [key], text)
-    return saved(found.join(chosen, key).select("key", "content"), "join-sets")
+    chosen = saved(members.join(keys.select("key").distinct(), "key").groupBy("key").agg(F.min("_row").alias("_row")), "join-chosen")
+    texts = in_filter(docs.select("_row", text), chosen, "_row").where("_maybe")
+    found = map_texts(texts, _contents, "content binary", ["_row"], text)
+    return saved(found.join(chosen, "_row").select("key", "content"), "join-sets")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -277,16 +277,30 @@ def _rare_pairs(short: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select(F.least("group", "group_b").alias("a"), F.greatest("group", "group_b").alias("b")).distinct()
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written so that it stays the same.
+
+    It tells rows apart whose keys are null or repeat.
+    """
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "join-documents")
+
+
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (least key reachable by links) of every row.
 
     Links join documents whose sets of five-word shingles have a Jaccard similarity of 3/4 or
     more.  A text of fewer words is one shingle; one without words, or null, links with nothing.
     """
+    linked = _link_rows(_numbered(docs.select(key, text)), key, text)
+    return linked.select(F.col("_id").alias(key), "n_shingles", F.coalesce("first._id", "_id").alias("component_id"))
+
+
+def _link_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``_row``, ``_id`` (the key), ``n_shingles`` and ``first`` of every numbered row: the key and
+    number of the first row reachable by links, by key (null last) and then by number."""
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(key, text)
-    members = saved(map_texts(docs.withColumn("_id", F.col(key)), _sizes_and_keys, "n_shingles long, key long", ["_id"], text), "join-members")
+    members = saved(map_texts(docs.withColumn("_id", F.col(key)), _sizes_and_keys, "n_shingles long, key long", ["_row", "_id"], text), "join-members")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, math.ceil(total / BUCKET_BYTES))
     band_weights = F.array(*[F.lit(int(w)) for w in weights(np.arange(60))])
@@ -303,7 +317,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
     to_centre = saved(_centre_pairs(runs), "join-centres")
-    sets = _fetch(docs, members, to_centre.select(F.col("a").alias("key")).union(to_centre.select("b")), key, text)
+    sets = _fetch(docs, members, to_centre.select(F.col("a").alias("key")).union(to_centre.select("b")), text)
     linked = _compare(to_centre.select("a", "b").distinct(), sets).where("linked")
     first = linked.join(to_centre.where("turn = 0"), ["a", "b"])
     # A centre that joined another one keeps its link, but leads no group.
@@ -321,7 +335,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs, short = _group_pairs(grouped, crowds)
     pairs, short = saved(pairs, "join-pairs"), saved(short, "join-short")
     more = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(short.select("key")).union(short.select("group"))
-    sets_2 = _fetch(docs, members, more, key, text)
+    sets_2 = _fetch(docs, members, more, text)
     between = _compare(pairs.union(_rare_pairs(short, sets_2)).distinct(), sets_2)
 
     found = linked.select("a", "b").union(between.where("linked").select("a", "b"))
@@ -354,19 +368,22 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members_linked = _compare(inner, sets.union(sets_2).dropDuplicates(["key"])).where("linked")
 
     roots = components(found.union(members_linked.select("a", "b")))
-    least = members.where("key is not null").groupBy("key").agg(F.min("_id").alias("least"))
-    rooted = least.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    named = rooted.select("key", "root").join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("key", "component_id")
-    return members.join(named, "key", "left").select(
-        F.col("_id").alias(key), "n_shingles", F.coalesce("component_id", "_id").alias("component_id")
-    )
+    first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row")).alias("first")
+    firsts = members.where("key is not null").groupBy("key").agg(first)
+    rooted = firsts.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    named = rooted.select("key", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root").select("key", "first")
+    return members.join(named, "key", "left").select("_row", "_id", "n_shingles", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents without those that reach a smaller ``key`` by links."""
-    dropped = saved(link_documents(docs, key, text).where(F.col("component_id") < F.col(key)).select(key), "join-dropped")
-    judged = in_filter(docs, dropped, key)
-    unsure = judged.where("_maybe").join(dropped, key, "left_anti")
+    """The first document, by ``key``, of each group that links connect.
+
+    Of rows with the same key, or none, one counts as the first too.
+    """
+    rows = _numbered(docs)
+    dropped = saved(_link_rows(rows, key, text).where("first._row <> _row").select("_row"), "join-dropped")
+    judged = in_filter(rows, dropped, "_row")
+    unsure = judged.where("_maybe").join(dropped, "_row", "left_anti")
     return judged.where("not _maybe").unionByName(unsure).select(*docs.columns)
 
 

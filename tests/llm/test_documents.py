@@ -74,6 +74,24 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 4]
 
 
+def test_repeated_and_missing_ids_do_not_keep_copies(spark):
+    texts = ["a b c d e f g", "h i j k l m n o", "other words"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (2, texts[0]), (None, texts[2]), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, texts[0]), (None, texts[1]), (2, texts[2]), (3, None), (3, None)], key=str)
+
+
+def test_links_hold_where_one_id_has_several_texts(spark):
+    texts = near_copies()
+    rows = [(i // 3, t) for i, t in enumerate(texts)]
+    want = {}
+    for i, (_, root) in brute_components(texts).items():
+        want.setdefault(root, []).append(i // 3)
+    got = link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == sorted((i, min(own)) for own in want.values() for i in own)
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert link_documents(table(spark, [])).count() == 0
 
