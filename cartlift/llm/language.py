@@ -154,10 +154,17 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str =
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents whose language is recognised with probability ``least`` or more, with all
-    their columns, whatever the names."""
+    their columns, whatever the names.
+
+    The languages are learnt from the labelled documents.  Where none is labelled, there is
+    nothing to recognise them by, and only documents without letters go.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # Whole rows travel as one column, so that none of theirs gives way to the prediction's.
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    judged = identify(rows, fit_language_model(docs), ["row"])
+    judged = identify(rows, model, ["row"])
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
 
 

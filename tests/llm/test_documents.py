@@ -160,6 +160,12 @@ def test_rows_in_a_known_language_stay_whole(spark):
     assert sorted((r["doc_id"], r["score"], r["lang_pred"]) for r in kept.collect()) == [(i, -i, "mine") for i in range(80)]
 
 
+def test_without_labels_all_documents_with_letters_stay(spark):
+    texts = ["the thing", "über", "12 %", None, "", "山"]
+    kept = keep_identified(table(spark, texts, [None] * 6))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 5]
+
+
 def test_licence_places_in_a_long_text(spark):
     text = "x " * 3 + "é MIT license, " * 50_000
     row = scan_licenses(table(spark, [text]), ["doc_id"]).first()
