@@ -8,16 +8,18 @@ occur unchanged as whole words.
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import ahocorasick
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlift.llm.tables import map_texts
+from cartlift.llm.tables import map_texts, saved
 
 EDIT_SHARE = 0.05  # edits allowed for each character of an item
 ITEMS_PER_PASS = 20_000  # items whose pieces one automaton holds (tens of MB); more take more passes
@@ -127,20 +129,22 @@ class Matcher:
         return sorted((self.items[number][0], distance) for number, distance in found.items())
 
 
-def _passes(items: DataFrame, key: str, text: str) -> list[list[tuple[int, bytes]]]:
-    """Benchmark items in lots of bounded size; equal texts are searched once, by their least id."""
+def _passes(items: DataFrame, key: str, text: str) -> Iterator[Broadcast]:
+    """Benchmark items in lots of about ``ITEMS_PER_PASS``; equal texts are searched once, by their least id.
+
+    The driver reads a lot when its turn comes and keeps none.
+    """
     rows = items.where(F.col(text).isNotNull()).groupBy(text).agg(F.min(key).alias("key"))
-    ordered, lots = rows.select("key", F.col(text).cast("binary").alias("text")).orderBy("key").toLocalIterator(), [[]]
-    for row in ordered:
-        if len(lots[-1]) == ITEMS_PER_PASS:
-            lots.append([])
-        lots[-1].append((row["key"], bytes(row["text"])))
-    return lots
+    rows = saved(rows.select("key", F.col(text).cast("binary").alias("text")), "benchmark-items")
+    lots = max(1, math.ceil(rows.count() / ITEMS_PER_PASS))
+    for lot in range(lots):
+        own = rows.where(F.pmod(F.xxhash64("text"), F.lit(lots)) == lot)
+        yield items.sparkSession.sparkContext.broadcast([(r["key"], bytes(r["text"])) for r in own.collect()])
 
 
-def _search(matcher_items: list[tuple[int, bytes]]) -> Callable:
+def _search(lot: Broadcast) -> Callable:
     def make() -> Callable[[list], list[list]]:
-        match = Matcher(matcher_items)
+        match = Matcher(lot.value)
         return lambda texts: [[match(t) for t in texts]]
 
     return make

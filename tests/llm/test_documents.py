@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cartlift.llm import contamination
 from cartlift.llm.contamination import benchmark_matches, drop_contaminated
 from cartlift.llm.language import fit_language_model, identify, keep_identified
 from cartlift.llm.licenses import evaluate, scan_licenses
@@ -121,6 +122,16 @@ def test_short_benchmark_items_are_found_as_whole_words(spark):
     assert {r["doc_id"] for r in drop_contaminated(docs, items).collect()} == {1, 5, 7}
 
 
+def test_benchmark_items_come_in_lots(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "ITEMS_PER_PASS", 4)
+    texts = [f"item number {i}" for i in range(12)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert len(next(contamination._passes(items, "item_id", "text")).value) < 12
+    docs = table(spark, [*texts, "none"])
+    assert sorted((r["doc_id"], r["item_id"]) for r in benchmark_matches(docs, items).collect()) == [(i, i) for i in range(12)]
+    assert [r["doc_id"] for r in drop_contaminated(docs, items).collect()] == [12]
+
+
 def test_licence_expressions():
     assert evaluate("MIT") == (1.0, {"mit"})
     assert evaluate("GPL-2.0-only OR MIT") == (1.0, {"gpl", "mit"})
