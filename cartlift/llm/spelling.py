@@ -13,7 +13,8 @@ very long word costs no more than a few numbers per letter.
 
 from __future__ import annotations
 
-import string
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,19 +26,40 @@ from cartlift.llm.shingles import mix
 from cartlift.llm.tables import saved
 from cartlift.session import ship_package
 
-WORD = "[A-Za-z\\u00C0-\\u00FF]+"
+# U+00C0 to U+00FF are two bytes in UTF-8, the first of which no other character has.
+OTHER = re.compile(rb"[\xc2\xc4-\xf4][\x80-\xbf]+")
+LETTERS = bytes(b if b >= 0x80 or chr(b).islower() else 0x20 for b in range(256))
+HELD_WORDS = 1 << 19  # distinct words that a task counts before it passes them on
 SYMBOLS = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)  # of the polynomial hash, modulo 2^64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BATCH_KEYS = 1 << 20  # neighbours made at a time
 
 
+def latin_words(text: bytes) -> list[bytes]:
+    """Runs of the letters A-Z, a-z and U+00C0 to U+00FF of a UTF-8 text, with A-Z in lower case."""
+    return OTHER.sub(b" ", text.lower()).translate(LETTERS).split()
+
+
 def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``word`` and ``n`` (occurrences) of all runs of Latin letters, with A-Z in lower case."""
-    runs = texts.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("run"))
-    lowered = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
-    cased = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    return cased.groupBy(lowered.alias("word")).agg(F.sum("n").alias("n"))
+    """``word`` and ``n`` (occurrences) of all words of all texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+        for batch in batches:
+            for value in batch.column(0):
+                counts.update(latin_words(value.as_py()))
+                if len(counts) > HELD_WORDS:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    found = texts.where(F.col(text).isNotNull()).select(F.col(text).cast("binary")).mapInArrow(run, "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def reduced(words: list[str]) -> np.ndarray:
