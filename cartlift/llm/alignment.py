@@ -17,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,9 @@ from cartlift.session import ship_package
 
 BLOCK_BYTES = 4 << 20  # text of a block
 TERMS_AT_ONCE = 1 << 22  # summands of a product held at a time
-CACHED_LETTERS = 48  # longer segments are rarely met again
-CACHED_SEGMENTS = 1 << 18
+CACHED_LETTERS = 1 << 24  # of segments whose alignment a task keeps
+LINE_LETTERS = 1 << 10  # of segments tokenized in one go
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space that follows something other than white space starts a segment, unless it ends the text.
 SEGMENT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
 
@@ -82,81 +85,143 @@ class Rows:
         starts = np.concatenate(([0], np.cumsum(np.concatenate([np.empty(0, np.int64), *lengths]))))
         return Rows(starts, *(np.concatenate([np.empty(0, np.int64), *(getattr(p, c) for p in parts)]) for c in ("columns", "values")))
 
+    def rows(self, chosen: np.ndarray) -> Rows:
+        lengths = np.diff(self.starts)[chosen]
+        starts = np.concatenate(([0], np.cumsum(lengths)))
+        taken = np.arange(starts[-1]) + np.repeat(self.starts[chosen] - starts[:-1], lengths)
+        return Rows(starts, self.columns[taken], self.values[taken])
+
     def times(self, vector: np.ndarray) -> np.ndarray:
         sums = np.concatenate(([0], np.cumsum(self.values * vector[self.columns])))
         return sums[self.starts[1:]] - sums[self.starts[:-1]]
 
 
+class Entries:
+    """The bytes of a vocabulary's entries, by id."""
+
+    def __init__(self, entries: list[bytes]):
+        self.sizes = np.array([len(e) for e in entries])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(entries), np.uint8)
+
+    def bytes_of(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.bytes[np.arange(sizes.sum()) + np.repeat(self.starts[ids] - ends + sizes, sizes)]
+
+
 class Aligner:
     """Tokenizes segments with both tokenizers and links their tokens.
 
-    ``first`` is the file of a byte-level BPE for the library tokenizers, ``second`` a
-    SentencePiece model with byte fallback, which puts a space before the text by itself.
+    ``first`` is the file of a byte-level BPE that splits words by the pattern ``WORDS`` and
+    numbers its entries in the order of their merges; ``second`` is a SentencePiece model with
+    byte fallback, which puts a space before the text by itself.
     """
 
     def __init__(self, first: str, second: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.first = Tokenizer.from_file(first)
-        self.first.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_file=second)
         # Byte-level vocabularies write printable bytes as themselves and all others, in order,
         # as the characters from U+0100 on.
         signs = sorted(pre_tokenizers.ByteLevel.alphabet())
-        shown = [s for s in signs if ord(s) < 256]
-        hidden = sorted(set(range(256)) - set(map(ord, shown)))
-        byte = {ord(s): ord(s) for s in shown} | {ord(s): b for s, b in zip(signs[len(shown) :], hidden)}
-        entries = self.first.get_vocab(with_added_tokens=True)
-        self.first_bytes = {i: bytes(byte[ord(c)] for c in entry) for entry, i in entries.items() if all(ord(c) in byte for c in entry)}
-        pieces = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
-        self.second_bytes = {i: bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in pieces}
-        self.found: dict[str, Segment] = {}
-
-    def segments(self, texts: list[str]) -> list[Segment]:
-        """Alignments of segments, each of which starts with a space."""
-        if len(self.found) > CACHED_SEGMENTS:
-            self.found.clear()
-        new = [t for t in texts if t not in self.found]
-        known = dict(zip(new, self._align(new)))
-        self.found.update((t, s) for t, s in known.items() if len(t) <= CACHED_LETTERS)
-        return [known.get(t) or self.found[t] for t in texts]
-
-    def _align(self, texts: list[str]) -> Iterator[Segment]:
-        first = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
-        second = self.second.encode([t[1:] for t in texts], num_threads=1) if texts else []
-        for text, a, b in zip(texts, first, second):
-            yield self._link(text.encode(), a, b)
-
-    def _link(self, text: bytes, a: list[int], b: list[int]) -> Segment | None:
-        """The alignment of one segment, or None if a tokenizer does not give its bytes back."""
-        own, other = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(own) != text or b"".join(other) != text:
-            return Segment(None, np.zeros(len(MEASURES), np.int64), np.empty(0, np.int64))
-        lengths = [np.fromiter(map(len, parts), np.int64, len(parts)) for parts in (own, other)]
-        tokens = [np.array(ids, np.int64) for ids in (a, b)]
-        if len(a) == len(b) == 1:
-            return Segment(f"{a[0]}|{b[0]}", np.ones(len(MEASURES), np.int64), (tokens[0] << 32) | tokens[1])
-        links = Rows.of_lengths(lengths[0]) @ Rows.of_lengths(lengths[1]).transposed(len(text))
-        ends = [np.cumsum(n) for n in lengths]
+        shown = [ord(s) for s in signs if ord(s) < 256]
+        hidden = sorted(set(range(256)) - set(shown))
+        byte = dict(zip(shown, shown)) | {ord(s): b for s, b in zip(signs[len(shown) :], hidden)}
+        entries = Tokenizer.from_file(first).get_vocab(with_added_tokens=False)
+        special = {t.content for t in Tokenizer.from_file(first).get_added_tokens_decoder().values()}
+        # Ids follow the order of merges, so they serve as ranks.
+        ranks = {bytes(byte[ord(c)] for c in entry): i for entry, i in entries.items() if entry not in special}
+        self.first = Encoding("first", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_file=second)
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        decoded = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]
+        by_id = {i: entry for entry, i in ranks.items()}
+        self.entries = [Entries([by_id.get(i, b"") for i in range(max(by_id) + 1)]), Entries(decoded)]
+        self.written = [f"{i}{mark}" for i in range(max(len(e.sizes) for e in self.entries)) for mark in ",|;"]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index: dict[str, int] = defaultdict(count().__next__)
+        self.held = 0
+        self.groups: list[str | None] = []
+        self.measures = np.empty((len(MEASURES), 0), np.int64)
+        self.links = Rows.of_lengths(np.empty(0, np.int64))
+
+    def places(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Rows of the segments of each text in ``groups``, ``measures`` and ``links``, which stay
+        valid until the next call."""
+        if self.held > CACHED_LETTERS:
+            self._forget()
+        known = len(self.index)
+        found = [np.array([*map(self.index.__getitem__, segments)], np.int64) for segments in texts]
+        new = list(islice(self.index, known, None))
+        self.held += sum(map(len, new))
+        if new:
+            self._align(new)
+        return found
+
+    def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of both tokenizers for all texts, several of them encoded in one go.
+
+        After white space, a space would not start a segment, so nothing follows it.
+        """
+        lines, start, held = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            held += len(text)
+            if held > LINE_LETTERS or text[-1].isspace():
+                lines.append("".join(texts[start:i]))
+                start, held = i, 0
+        lines.append("".join(texts[start:]))
+        lines = [line for line in lines if line]
+        ids = [[self.first.encode_ordinary(line) for line in lines], self.second.encode([line[1:] for line in lines], num_threads=1)]
+        return [np.fromiter(chain.from_iterable(own), np.int64) for own in ids]
+
+    def _align(self, texts: list[str]) -> None:
+        """Adds segments, each of which starts with a space.  If a tokenizer does not give back
+        the bytes of one, it has no tokens and its groups are None."""
+        lines = [text.encode() for text in texts]
+        tokens = self._tokenize(texts)
+        whole = np.frombuffer(b"".join(lines), np.uint8)
+        lossy: set[int] = set()
+        if not all(np.array_equal(of.bytes_of(flat), whole) for of, flat in zip(self.entries, tokens)):
+            for i, (text, line) in enumerate(zip(texts, lines)):
+                if any(of.bytes_of(flat).tobytes() != line for of, flat in zip(self.entries, self._tokenize([text]))):
+                    lossy.add(i)
+                    lines[i] = b""
+            tokens = self._tokenize([text for i, text in enumerate(texts) if i not in lossy])
+        borders = np.cumsum([len(line) for line in lines])
+        n = len(texts)
+        sizes = [of.sizes[flat] for of, flat in zip(self.entries, tokens)]
+        links = Rows.of_lengths(sizes[0]) @ Rows.of_lengths(sizes[1]).transposed(int(sizes[0].sum()))
+        ends = [np.cumsum(size) for size in sizes]
+        owner = [np.searchsorted(borders, e) for e in ends]
         both = np.intersect1d(*ends, assume_unique=True)
-        groups = [Rows.of_lengths(np.ones(len(e), np.int64), np.searchsorted(both, e)) for e in ends]
-        shared = sum(len(part.columns) for part in groups[0].products(groups[1].transposed(len(both))))
-        cuts = [np.searchsorted(e, both, "right").tolist() for e in ends]
-        parts, i, j = [], 0, 0
-        for to_i, to_j in zip(*cuts):
-            parts.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-            i, j = to_i, to_j
-        pairs = (np.repeat(tokens[0], np.diff(links.starts)) << 32) | tokens[1][links.columns]
-        return Segment(";".join(parts), np.array([len(a), len(b), len(both), len(pairs), shared]), pairs)
-
-
-@dataclass
-class Segment:
-    groups: str | None
-    measures: np.ndarray
-    pairs: np.ndarray
+        group = [np.searchsorted(both, e) for e in ends]
+        by_group = [Rows.of_lengths(np.ones(len(g), np.int64), g) for g in group]
+        shared = np.concatenate([np.empty(0, np.int64), *(np.diff(p.starts) for p in by_group[0].products(by_group[1].transposed(len(both))))])
+        linked = np.diff(links.starts)
+        firsts = np.flatnonzero(np.diff(group[0], prepend=-1))
+        weights = [(owner[0], None), (owner[1], None), (owner[0][firsts], None), (owner[0], linked), (owner[0], shared)]
+        measures = np.array([np.bincount(of, weight, n) for of, weight in weights]).astype(np.int64)
+        pairs = (np.repeat(tokens[0], linked) << 32) | tokens[1][links.columns]
+        self.groups += [None if i in lossy else text for i, text in enumerate(self._write(tokens, group, owner, n))]
+        self.measures = np.concatenate((self.measures, measures), axis=1)
+        starts = np.concatenate((self.links.starts, self.links.starts[-1] + np.cumsum(measures[3])))
+        self.links = Rows(starts, np.concatenate((self.links.columns, pairs)), np.ones(starts[-1], np.int64))
+
+    def _write(self, tokens: list[np.ndarray], group: list[np.ndarray], owner: list[np.ndarray], n: int) -> list[str]:
+        """The groups of ``n`` segments as text, each group with a semicolon at its end."""
+        side = np.repeat([0, 1], [len(t) for t in tokens])
+        ids, groups, owners = np.concatenate(tokens), np.concatenate(group), np.concatenate(owner)
+        order = np.lexsort((side, groups))
+        ids, side, groups, owners = ids[order], side[order], groups[order], owners[order]
+        last = np.ones(len(ids), bool)
+        last[:-1] = (side[1:] != side[:-1]) | (groups[1:] != groups[:-1])
+        parts = [*map(self.written.__getitem__, (3 * ids + np.where(last, 1 + side, 0)).tolist())]
+        cuts = np.searchsorted(owners, np.arange(n + 1)).tolist()
+        return ["".join(parts[i:j]) for i, j in zip(cuts, cuts[1:])]
 
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
@@ -169,30 +234,26 @@ BLOCK = (
 
 def _block(aligner: Aligner, texts: list[bytes | None], digest: bool) -> list[np.ndarray | list]:
     """The columns of ``BLOCK`` for some texts."""
-    index: dict[str, int] = {}
-    codes = []
-    for text in texts:
-        found = SEGMENT.findall(" " + text.decode()) if text else []
-        codes.append(np.array([index.setdefault(s, len(index)) for s in found], np.int64))
-    segments = aligner.segments(list(index))
-    strings = [s.groups for s in segments]
-    lossy = np.array([s is None for s in strings], bool)
-    codes = [c[:0] if lossy[c].any() else c for c in codes]
-    groups = [";".join([strings[i] for i in c.tolist()]) for c in codes]
+    codes = aligner.places([SEGMENT.findall(" " + text.decode()) if text else [] for text in texts])
+    strings = [[aligner.groups[i] for i in c.tolist()] for c in codes]
+    lossy = [None in own for own in strings]
+    codes = [c[:0] if lost else c for c, lost in zip(codes, lossy)]
+    groups = ["" if lost else "".join(own)[:-1] for own, lost in zip(strings, lossy)]
     if digest:
         groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+    segments, local = np.unique(np.concatenate([np.empty(0, np.int64), *codes]), return_inverse=True)
     width = len(segments)
     text_of = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
-    cells, times = np.unique(text_of * max(width, 1) + np.concatenate([np.empty(0, np.int64), *codes]), return_counts=True)
+    cells, times = np.unique(text_of * max(width, 1) + local, return_counts=True)
     by_text = Rows(np.searchsorted(cells, np.arange(len(texts) + 1) * max(width, 1)), cells % max(width, 1), times)
-    measures = np.array([s.measures for s in segments]).reshape(width, len(MEASURES)).T
-    links, place = np.unique(np.concatenate([np.empty(0, np.int64), *(s.pairs for s in segments)]), return_inverse=True)
-    by_segment = Rows.of_lengths(np.array([len(s.pairs) for s in segments], np.int64), place)
+    own = aligner.links.rows(segments)
+    links, place = np.unique(own.columns, return_inverse=True)
+    by_segment = Rows(own.starts, place, own.values)
     often = np.bincount(by_text.columns, by_text.values, width)
     totals = np.bincount(place, np.repeat(often, np.diff(by_segment.starts)), len(links)).astype(np.int64)
     return [
         groups,
-        *(by_text.times(m) for m in measures),
+        *(by_text.times(m[segments]) for m in aligner.measures),
         *(by_text.starts, by_text.columns, by_text.values, by_segment.starts, by_segment.columns, by_segment.values),
         *(links, totals),
     ]
