@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from cartlift.llm.tables import saved
 from cartlift.session import ship_package
 
-BLOCK_BYTES = 4 << 20  # text of a block
+BLOCK_BYTES = 2 << 20  # text of a block
 TERMS_AT_ONCE = 1 << 22  # summands of a product held at a time
-CACHED_LETTERS = 1 << 24  # of segments whose alignment a task keeps
+CACHED_LETTERS = 1 << 22  # of segments whose alignment a task keeps
 LINE_LETTERS = 1 << 10  # of segments tokenized in one go
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space that follows something other than white space starts a segment, unless it ends the text.
