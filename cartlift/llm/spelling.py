@@ -4,7 +4,9 @@
 2. Every letter is hashed to one of a few symbols.  Words that are one edit apart have reduced
    forms that are equal or one edit apart, and the reduced forms have few such neighbours, as
    there are few symbols to put in.
-3. Every word's reduced neighbourhood is joined with the reduced vocabulary.
+3. The reduced neighbourhoods are joined with the reduced vocabulary.  Being near is mutual, so
+   a neighbourhood holds only what is shorter, or has a higher symbol in one place: of every two
+   near words, one finds the other.
 4. The pairs found are compared in full, so the result has every pair and no other.
 
 Neighbourhoods are hashes that follow from those of a word's beginnings and ends, so even a
@@ -68,27 +70,27 @@ def reduced(words: list[str]) -> np.ndarray:
     return (mix(points, 11) % np.uint64(SYMBOLS) + np.uint64(1)).reshape(len(words), -1)
 
 
-def neighbourhoods(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the rows of ``symbols`` themselves, and of them and all strings one edit away."""
+def neighbourhoods(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the rows of ``symbols`` themselves, and of the strings one edit away that are
+    shorter or have a higher symbol in one place; and which of these there are."""
     n, length = symbols.shape
-    power = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(length, BASE))))[::-1]
-    placed = symbols * power[1:]
-    nothing = np.zeros((n, 1), np.uint64)
-    # Hashes of what stands before and after every gap between letters.
-    before = np.concatenate((nothing, np.cumsum(placed, axis=1)), axis=1)
+    power = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(length - 1, BASE))))[::-1]
+    placed = symbols * power
+    before = np.cumsum(placed, axis=1)
     whole = before[:, -1:]
-    after = whole - before
-    every = np.arange(1, SYMBOLS + 1, dtype=np.uint64)
-    # ``before`` counts the letters after it as places: one fewer when a letter goes, one more
-    # when one comes.  The odd base has an inverse modulo 2^64.
-    shorter = before[:, :-1] * INVERSE + after[:, 1:]
-    changed = (whole - placed)[:, :, None] + power[1:, None] * every
-    longer = (before * BASE + after)[:, :, None] + power[:, None] * every
-    return whole[:, 0], np.concatenate((whole, shorter, changed.reshape(n, -1), longer.reshape(n, -1)), axis=1)
+    # With one letter fewer after them, those before it move down a place: the odd base has an
+    # inverse modulo 2^64.
+    shorter = (before - placed) * INVERSE + whole - before
+    steps = np.arange(1, SYMBOLS, dtype=np.uint64)
+    higher = whole[:, :, None] + power[:, None] * steps
+    real = symbols[:, :, None] + steps <= SYMBOLS
+    near = np.concatenate((whole, shorter, higher.reshape(n, -1)), axis=1)
+    return whole[:, 0], near, np.concatenate((np.ones((n, length + 1), bool), real.reshape(n, -1)), axis=1)
 
 
 def _keys(words: DataFrame, around: bool) -> DataFrame:
-    """``id`` and ``reduced`` hash of each word, or of its whole neighbourhood (``around``)."""
+    """``id`` and ``reduced`` hash of each word, or of it and its neighbours (``around``); ``same``
+    tells the word's own hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,31 +98,33 @@ def _keys(words: DataFrame, around: bool) -> DataFrame:
             lengths = np.array([len(t) for t in texts])
             for length in np.unique(lengths):
                 own = np.flatnonzero(lengths == length)
-                step = max(1, BATCH_KEYS // (int(length) * 2 * SYMBOLS))
+                step = max(1, BATCH_KEYS // (int(length) * SYMBOLS))
                 for i in range(0, len(own), step):
                     some = own[i : i + step]
-                    key, near = neighbourhoods(reduced(texts[some].tolist()))
-                    owner = ids[some]
+                    key, near, real = neighbourhoods(reduced(texts[some].tolist()))
+                    owner, same = ids[some], np.ones(len(some), bool)
                     if around:
-                        near.sort(axis=1)
-                        fresh = np.ones(near.shape, bool)
-                        fresh[:, 1:] = near[:, 1:] != near[:, :-1]
-                        key, owner = near[fresh], np.repeat(owner, fresh.sum(axis=1))
-                    yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(key.view(np.int64))], names=["id", "reduced"])
+                        # Taking either of two equal neighbours away leaves the same string.
+                        real[:, 2 : length + 1] &= near[:, 2 : length + 1] != near[:, 1:length]
+                        same = (near == key[:, None])[real]
+                        key, owner = near[real], np.repeat(owner, real.sum(axis=1))
+                    yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(key.view(np.int64)), pa.array(same)], names=["id", "reduced", "same"])
 
-    return words.select("id", "word").mapInArrow(run, "id long, reduced long")
+    return words.select("id", "word").mapInArrow(run, "id long, reduced long, same boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``id``, ``near_word`` and ``near_n`` for all pairs of ``words`` (``id``, ``word``, ``n``)
     that one inserted, deleted or replaced code point turns into each other."""
     ship_package(words.sparkSession)
-    other = _keys(words, around=False).withColumnRenamed("id", "other")
-    pairs = _keys(words, around=True).join(other, "reduced").where("id <> other").select("id", "other")
-    whole = pairs.join(words.select("id", "word"), "id").join(
-        words.select(F.col("id").alias("other"), F.col("word").alias("near_word"), F.col("n").alias("near_n")), "other"
-    )
-    return whole.where(F.levenshtein("word", "near_word", 1) == 1).select("id", "near_word", "near_n")
+    other = _keys(words, around=False).select(F.col("id").alias("other"), "reduced")
+    # Words with equal reduced forms find each other; one of the two is enough.
+    pairs = _keys(words, around=True).join(other, "reduced").where("id < other or not same").select("id", "other")
+    named = lambda n: words.select(F.col("id").alias(n), F.struct("id", "word", "n").alias(f"{n}_word"))
+    whole = pairs.join(named("id"), "id").join(named("other"), "other").select(F.col("id_word").alias("a"), F.col("other_word").alias("b"))
+    near = whole.where(F.levenshtein("a.word", "b.word", 1) == 1)
+    both = near.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
+    return both.select(F.col("x.a.id").alias("id"), F.col("x.b.word").alias("near_word"), F.col("x.b.n").alias("near_n"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
