@@ -56,20 +56,26 @@ def _target_rows(profiles: DataFrame, target: str | None, totals: str) -> dict:
 
 
 def candidate_datasets(
-    profiles: DataFrame, candidates: Candidates, totals: str = "full", test_fraction: float = 0.2, seed: int = 42
+    profiles: DataFrame,
+    candidates: Candidates,
+    totals: str = "full",
+    test_fraction: float = 0.2,
+    seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per-candidate labelled rows over all receipts, tagged with the seeded split.
 
     A receipt appears for a candidate when it holds at least one non-null product other
     than the candidate.  ``profiles`` comes from ``basket_profiles`` (with values when
-    ``totals="without_target"``).
+    ``totals="without_target"``).  Its columns named in ``keep`` come first in every row.
     """
     rows = profiles.select("*", F.explode(candidate_array(candidates)).alias("_c")).withColumns(
         {"candidate": F.col("_c.candidate"), "candidate_pos": F.col("_c.candidate_pos")}
     )
     cols = _target_rows(rows, None, totals)
-    rows = rows.withColumns(cols).where(F.size("item_counts") > 0)
-    return rows.withColumn("split", split_side("receipt_id", test_fraction, seed)).select(*DATASET_COLUMNS)
+    # Another product than the candidate; jobs that need no counts then never build their map.
+    rows = rows.withColumns(cols).where(F.size("items") > F.col("label"))
+    return rows.withColumn("split", split_side("receipt_id", test_fraction, seed)).select(*keep, *DATASET_COLUMNS)
 
 
 def attach_dataset(profiles: DataFrame, anchor: str, target: str, totals: str = "full") -> DataFrame:

@@ -8,8 +8,11 @@ sparse linear model in log-odds form,
     w_j  = logit(p_1j) - logit(p_0j)
     bias = ln(n_1 / n_0) + sum over all vocabulary features ln((1 - p_1j) / (1 - p_0j)),
 
-so scoring only touches the features present in a row.  Fitting is one aggregation over
-all candidates; nothing is collected.
+so scoring only touches the features present in a row.  Both passes read each receipt's products
+once for all candidates: counts and weights have a column for each candidate.  Nothing is
+collected.
+
+Models can be fitted side by side for several groups of receipts, named by columns ``by``.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlift.operators.datasets import candidate_datasets
+from cartlift.operators.selection import Candidates, names
+
 NB_CONTEXT = ("cart_size", "distinct_products", "total_value", "day_of_week", "is_weekend")
 
 
@@ -26,38 +32,56 @@ def _positive(col: str):
     return F.coalesce(F.col(col) > 0, F.lit(False))
 
 
-def naive_bayes_fit(train: DataFrame, context: Sequence[str] = NB_CONTEXT) -> DataFrame:
-    """(candidate, kind, feature, p1, p0, prior) from the train rows of candidate datasets."""
+def naive_bayes_counts(
+    profiles: DataFrame, candidates: Candidates, context: Sequence[str] = NB_CONTEXT, totals: str = "full", by: Sequence[str] = ()
+) -> DataFrame:
+    """(by..., candidate, kind, feature, c1, c0): rows of each class in which a feature is positive.
+
+    Of kind 'rows' there is one line per candidate with all rows of each class.
+    """
     label1 = F.col("label") == 1
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("label").alias("n1")]
+    rows = candidate_datasets(profiles, candidates, totals, keep=by)
+    aggs = [F.count_if(label1).alias("rows__1"), F.count_if(~label1).alias("rows__0")]
     for f in context:
         aggs += [F.count_if(_positive(f) & label1).alias(f"{f}__1"), F.count_if(_positive(f) & ~label1).alias(f"{f}__0")]
-    per_candidate = train.groupBy("candidate").agg(*aggs)
-    stack = ", ".join(f"'{f}', `{f}__1`, `{f}__0`" for f in context)
-    ctx = per_candidate.select(
-        "candidate", "n", "n1", F.lit("context").alias("kind"), F.expr(f"stack({len(context)}, {stack}) as (feature, c1, c0)")
-    )
-    items = (
-        train.select("candidate", "label", F.explode(F.map_keys("item_counts")).alias("feature"))
-        .groupBy("candidate", "feature")
-        .agg(F.count_if(F.col("label") == 1).alias("c1"), F.count_if(F.col("label") == 0).alias("c0"))
-        .join(F.broadcast(per_candidate.select("candidate", "n", "n1")), "candidate")
-        .withColumn("kind", F.lit("item"))
+    stack = ", ".join(f"'{'context' if f in context else 'rows'}', '{f}', `{f}__1`, `{f}__0`" for f in ("rows", *context))
+    whole = rows.groupBy(*by, "candidate").agg(*aggs)
+    whole = whole.select(*by, "candidate", F.expr(f"stack({1 + len(context)}, {stack}) as (kind, feature, c1, c0)"))
+
+    held = [F.map_contains_key("items", F.lit(name)).alias(f"_{i}") for i, name in enumerate(names(candidates))]
+    products = profiles.select(*by, *held, F.explode(F.map_keys("items")).alias("feature"))
+    counted = products.groupBy(*by, "feature").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(f"_{i}").alias(f"_{i}") for i in range(len(held))])
+    each = F.array(
+        *[F.struct(F.lit(name).alias("candidate"), F.col(f"_{i}").alias("c1"), (F.col("n") - F.col(f"_{i}")).alias("c0")) for i, name in enumerate(names(candidates))]
     )
-    cols = ["candidate", "kind", "feature", "c1", "c0", "n", "n1"]
-    both = ctx.select(*cols).unionByName(items.select(*cols))
-    n0 = F.col("n") - F.col("n1")
-    return both.select(
+    items = counted.select(*by, "feature", F.explode(each).alias("x")).where(F.col("x.candidate") != F.col("feature"))
+    return whole.unionByName(items.select(*by, "x.candidate", F.lit("item").alias("kind"), "feature", "x.c1", "x.c0"))
+
+
+def naive_bayes_model(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., candidate, kind, feature, p1, p0, prior) from the counts of the train rows."""
+    rows = counts.where(F.col("kind") == "rows").select(*by, "candidate", F.col("c1").alias("n1"), F.col("c0").alias("n0"))
+    # One row per candidate and group.
+    features = counts.where(F.col("kind") != "rows").join(F.broadcast(rows), [*by, "candidate"])
+    return features.select(
+        *by,
         "candidate",
         "kind",
         "feature",
         ((F.col("c1") + 1) / (F.col("n1") + 2)).alias("p1"),
-        ((F.col("c0") + 1) / (n0 + 2)).alias("p0"),
-        (F.col("n1") / F.col("n")).alias("prior"),
+        ((F.col("c0") + 1) / (F.col("n0") + 2)).alias("p0"),
+        (F.col("n1") / (F.col("n1") + F.col("n0"))).alias("prior"),
     )
 
 
-def naive_bayes_weights(model: DataFrame) -> tuple[DataFrame, DataFrame]:
+def naive_bayes_fit(
+    profiles: DataFrame, candidates: Candidates, context: Sequence[str] = NB_CONTEXT, totals: str = "full"
+) -> DataFrame:
+    """(candidate, kind, feature, p1, p0, prior) from the profiles of the train receipts."""
+    return naive_bayes_model(naive_bayes_counts(profiles, candidates, context, totals))
+
+
+def naive_bayes_weights(model: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Log-odds form: (per-candidate bias and prior, per-feature weights)."""
     w = model.withColumns(
         {
@@ -67,55 +91,48 @@ def naive_bayes_weights(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     prior = F.first("prior")
     bias = F.ln(prior / (1 - prior)) + F.sum("absent")
-    per_candidate = w.groupBy("candidate").agg(
+    per_candidate = w.groupBy(*by, "candidate").agg(
         prior.alias("prior"),
         F.when((prior > 0) & (prior < 1), bias).alias("bias"),
     )
-    return per_candidate, w.select("candidate", "kind", "feature", "weight")
+    return per_candidate, w.select(*by, "candidate", "kind", "feature", "weight")
 
 
-def naive_bayes_scores(model: DataFrame, rows: DataFrame, context: Sequence[str] = NB_CONTEXT, keep: Sequence[str] = ()) -> DataFrame:
-    """(candidate, receipt_id, probability) for each row whose candidate has a model.
+def naive_bayes_scores(
+    model: DataFrame,
+    profiles: DataFrame,
+    candidates: Candidates,
+    context: Sequence[str] = NB_CONTEXT,
+    totals: str = "full",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """(by..., candidate, candidate_pos, receipt_id, label, probability) of every receipt for each
+    candidate with a model.
 
     Features are binarised as value > 0 (NULL counts 0).  Products outside the candidate's
     vocabulary are ignored.  A candidate with no positive train row scores 0 and one with
-    no negative train row scores 1.  Columns named in ``keep`` are carried through from
-    ``rows`` (saving a join back).
+    no negative train row scores 1.
     """
-    keep = list(keep)
-    per_candidate, weights = naive_bayes_weights(model)
-    ctx_w = weights.where(F.col("kind") == "context").groupBy("candidate").pivot("feature", list(context)).agg(F.first("weight"))
-    # One row per candidate: bounded by the candidate list, so it is broadcast.
-    per_candidate = F.broadcast(per_candidate.join(ctx_w, "candidate", "left"))
-    base = (
-        rows.select("candidate", "receipt_id", *keep, *[F.col(f).alias(f"_{f}") for f in context])
-        .join(per_candidate, "candidate")
-        .select(
-            "candidate",
-            "receipt_id",
-            *keep,
-            "prior",
-            "bias",
-            *[F.col(f"_{f}").alias(f) for f in context],
-            *[F.col(f"`{f}`").alias(f"w_{f}") for f in context],
-        )
+    per_candidate, weights = naive_bayes_weights(model, by)
+    ctx_w = weights.where(F.col("kind") == "context").groupBy(*by, "candidate").agg(
+        *[F.coalesce(F.max(F.when(F.col("feature") == f, F.col("weight"))), F.lit(0.0)).alias(f"w_{f}") for f in context]
     )
-    ctx_part = F.lit(0.0)
-    for f in context:
-        ctx_part = ctx_part + F.when(_positive(f), F.coalesce(F.col(f"w_{f}"), F.lit(0.0))).otherwise(F.lit(0.0))
-    base_part = base.select("candidate", "receipt_id", *keep, "prior", (F.col("bias") + ctx_part).alias("s"))
-    item_w = weights.where(F.col("kind") == "item").select("candidate", "feature", "weight")
-    item_part = (
-        rows.select("candidate", "receipt_id", F.explode(F.map_keys("item_counts")).alias("feature"))
-        .join(item_w, ["candidate", "feature"])
-        .select("candidate", "receipt_id", F.lit(None).cast("double").alias("prior"), F.col("weight").alias("s"))
-    )
-    z = base_part.unionByName(item_part, allowMissingColumns=True).groupBy("candidate", "receipt_id").agg(
-        *[F.max(c).alias(c) for c in keep], F.max("prior").alias("prior"), F.sum("s").alias("z")
+    # One row per candidate and group: bounded by the candidate list, so it is broadcast.
+    per_candidate = F.broadcast(per_candidate.join(ctx_w, [*by, "candidate"]))
+    own = [F.sum(F.when(F.col("candidate") == name, F.col("weight"))).alias(f"_{i}") for i, name in enumerate(names(candidates))]
+    by_product = weights.where(F.col("kind") == "item").groupBy(*by, "feature").agg(*own)
+    sums = F.array(*[F.coalesce(F.sum(f"_{i}"), F.lit(0.0)) for i in range(len(own))])
+    per_receipt = (
+        profiles.select(*by, "receipt_id", F.explode(F.map_keys("items")).alias("feature"))
+        .join(by_product, [*by, "feature"])
+        .groupBy("receipt_id")
+        .agg(F.map_from_arrays(F.array(*map(F.lit, names(candidates))), sums).alias("_sums"))
     )
-    prob = (
-        F.when(F.col("prior") <= 0, F.lit(0.0))
-        .when(F.col("prior") >= 1, F.lit(1.0))
-        .otherwise(1.0 / (1.0 + F.exp(-F.col("z"))))
+    rows = candidate_datasets(profiles.join(per_receipt, "receipt_id", "left"), candidates, totals, keep=[*by, "_sums"])
+    z = F.col("bias") + F.coalesce(F.try_element_at("_sums", F.col("candidate")), F.lit(0.0))
+    for f in context:
+        z = z + F.when(_positive(f), F.col(f"w_{f}")).otherwise(0.0)
+    prob = F.when(F.col("prior") <= 0, F.lit(0.0)).when(F.col("prior") >= 1, F.lit(1.0)).otherwise(1.0 / (1.0 + F.exp(-z)))
+    return rows.join(per_candidate, [*by, "candidate"]).select(
+        *by, "candidate", "candidate_pos", "receipt_id", "label", prob.alias("probability")
     )
-    return z.where(F.col("prior").isNotNull()).select("candidate", "receipt_id", *keep, prob.alias("probability"))

@@ -60,6 +60,10 @@ class UpsellData:
     def datasets(self) -> DataFrame:
         return candidate_datasets(self.profiles, self.candidates, self.totals)
 
+    def side(self, name: str) -> DataFrame:
+        """Profiles of the receipts on the 'train' or 'test' side."""
+        return self.profiles.where(split_side("receipt_id") == name)
+
     @property
     def train(self) -> DataFrame:
         return self.datasets.where(F.col("split") == "train")
@@ -101,9 +105,9 @@ class UpsellData:
         return base.select(*keys, "candidate_pos", "label", "probability", "score")
 
 
-def _nb(data: UpsellData, context=NB_CONTEXT) -> tuple[DataFrame, DataFrame]:
-    model = naive_bayes_fit(data.train, context)
-    return model, naive_bayes_scores(model, data.test, context, keep=("candidate_pos", "label"))
+def _nb(data: UpsellData, context=NB_CONTEXT) -> DataFrame:
+    model = naive_bayes_fit(data.side("train"), data.candidates, context, data.totals)
+    return naive_bayes_scores(model, data.side("test"), data.candidates, context, data.totals)
 
 
 def candidate_training_sets(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
@@ -128,12 +132,13 @@ def feature_alignment(spark: SparkSession, tables_dir: str, candidate: str = "Sm
 
 def candidate_naive_bayes_fit(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Laplace-smoothed feature rates per class and the raw prior, per candidate."""
-    return naive_bayes_fit(UpsellData(spark, tables_dir, list_name).train)
+    d = UpsellData(spark, tables_dir, list_name)
+    return naive_bayes_fit(d.side("train"), d.candidates)
 
 
 def candidate_naive_bayes_scores(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Naive Bayes probability for every candidate and test receipt."""
-    return _nb(UpsellData(spark, tables_dir, list_name))[1].select("candidate", "receipt_id", "probability")
+    return _nb(UpsellData(spark, tables_dir, list_name)).select("candidate", "receipt_id", "probability")
 
 
 def upsell_top3(data: UpsellData, scored: DataFrame, k: int = 3) -> DataFrame:
@@ -144,7 +149,7 @@ def upsell_top3(data: UpsellData, scored: DataFrame, k: int = 3) -> DataFrame:
 def test_basket_upsell_top3(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Writes and returns the three add-ons to offer each test receipt by expected revenue."""
     d = UpsellData(spark, tables_dir, list_name)
-    recs = upsell_top3(d, d.scored(_nb(d)[1]))
+    recs = upsell_top3(d, d.scored(_nb(d)))
     out = job_dir(spark, "upsell_top3", tables_dir)
     write_table(recs, out)
     return read_table(spark, out)
@@ -158,7 +163,7 @@ def _open_recommendations(d: UpsellData, scored: DataFrame) -> DataFrame:
 def open_basket_recommendations(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Top-3 add-ons by expected revenue for every test receipt holding no candidate."""
     d = UpsellData(spark, tables_dir, list_name)
-    return _open_recommendations(d, d.scored(_nb(d)[1]))
+    return _open_recommendations(d, d.scored(_nb(d)))
 
 
 def popularity_top_k(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
@@ -176,13 +181,13 @@ def revenue_top_k(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT
 def leave_one_out_ranks(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Rank of each held candidate of a test receipt when it is hidden."""
     d = UpsellData(spark, tables_dir, list_name)
-    return R.leave_one_out_ranks(d.scored(_nb(d)[1]))
+    return R.leave_one_out_ranks(d.scored(_nb(d)))
 
 
 def hit_at_k(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Share of leave-one-out trials ranked within K = 1, 3, 5."""
     d = UpsellData(spark, tables_dir, list_name)
-    return R.hit_rates(R.leave_one_out_ranks(d.scored(_nb(d)[1])), KS)
+    return R.hit_rates(R.leave_one_out_ranks(d.scored(_nb(d))), KS)
 
 
 def _baselines(d: UpsellData) -> DataFrame:
@@ -204,7 +209,7 @@ def nb_upsell_ranking(spark: SparkSession, tables_dir: str, list_name: str = DEF
     scored test rows are persisted once and shared by all three.
     """
     d = UpsellData(spark, tables_dir, list_name)
-    scored = d.scored(_nb(d)[1]).persist()
+    scored = d.scored(_nb(d)).persist()
     out = job_dir(spark, "nb_upsell", tables_dir)
     try:
         write_table(upsell_top3(d, scored), f"{out}/top3")
@@ -221,7 +226,7 @@ def nb_upsell_ranking(spark: SparkSession, tables_dir: str, list_name: str = DEF
 def leakage_free_upsell_ranking(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Naive Bayes Hit@K with basket totals that exclude the candidate's own lines."""
     d = UpsellData(spark, tables_dir, list_name, totals="without_target")
-    return R.hit_rates(R.leave_one_out_ranks(d.scored(_nb(d)[1])), KS)
+    return R.hit_rates(R.leave_one_out_ranks(d.scored(_nb(d))), KS)
 
 
 # ---------------------------------------------------------------------------------------

@@ -36,17 +36,18 @@ def ten(spark):
     rows = [(b, ts, item, PRICES[item]) for b, (_, ts, items) in BASKETS.items() for item in items]
     tx = lines(spark, rows)
     side = F.create_map(*[x for b, (s, _, _) in BASKETS.items() for x in (F.lit(b), F.lit(s))])
-    ds = candidate_datasets(basket_profiles(tx), CANDIDATES).withColumn("split", side[F.col("receipt_id")])
-    return tx, ds
+    profiles = basket_profiles(tx).withColumn("split", side[F.col("receipt_id")])
+    ds = candidate_datasets(profiles, CANDIDATES).withColumn("split", side[F.col("receipt_id")])
+    return tx, ds, profiles
 
 
 def test_naive_bayes_fixture(spark, ten):
-    tx, ds = ten
-    train, test = ds.where("split = 'train'"), ds.where("split = 'test'")
-    model = naive_bayes_fit(train)
+    tx, _, profiles = ten
+    model = naive_bayes_fit(profiles.where("split = 'train'"), CANDIDATES)
+    scores = naive_bayes_scores(model, profiles.where("split = 'test'"), CANDIDATES)
     main = model.where("candidate = 'dip a' and feature = 'main'").first()
     assert math.isclose(main["p1"], 0.75) and math.isclose(main["p0"], 0.6) and math.isclose(main["prior"], 0.4)
-    got = {(r["receipt_id"], r["candidate"]): r["probability"] for r in naive_bayes_scores(model, test).collect()}
+    got = {(r["receipt_id"], r["candidate"]): r["probability"] for r in scores.collect()}
     want = {
         (7, "dip a"): 0.595695, (7, "dip b"): 0.072997, (7, "dip c"): 0.029842,
         (8, "dip a"): 0.246658, (8, "dip b"): 0.012954, (8, "dip c"): 0.148928,
@@ -59,9 +60,7 @@ def test_naive_bayes_fixture(spark, ten):
 
     prices = item_mean_prices(tx).withColumnRenamed("product_name", "candidate").withColumnRenamed("mean_price", "price")
     scored = (
-        test.select("candidate", "candidate_pos", "receipt_id", "label")
-        .join(naive_bayes_scores(model, test), ["candidate", "receipt_id"])
-        .join(prices, "candidate")
+        scores.join(prices, "candidate")
         .withColumn("score", F.col("probability") * F.col("price"))
     )
     top = R.top_k(scored.where("label = 0"), 3).collect()
