@@ -188,11 +188,15 @@ def components(edges: DataFrame) -> DataFrame:
 def _centre_pairs(runs: DataFrame) -> DataFrame:
     """Pairs of a set ``a`` and a centre ``b``, several for each set (``turn``).
 
-    Every turn picks another centre for each run; a set takes the one it shares most signatures
-    with, if those can suffice for a link.
+    A run's first centre is the set that meets the most others over all its runs: of edited copies,
+    that is the one nearest to what they were copied from, and so near to all of them, while two
+    copies can be too far apart for a link.  Every other turn picks another centre for each run.  A
+    set takes the one it shares most signatures with, if those can suffice for a link.
     """
-    picks = [F.min_by("key", F.xxhash64("key", F.lit(turn))) for turn in range(TURNS)]
-    centres = runs.groupBy("run").agg(F.array(*picks).alias("centres"))
+    met = runs.groupBy("run").agg(F.sum("times").alias("met"))
+    known = runs.join(met, "run").groupBy("key").agg(F.sum(F.col("met") * F.col("times")).alias("known"))
+    picks = [F.max_by("key", F.struct("known", "key")), *[F.min_by("key", F.xxhash64("key", F.lit(turn))) for turn in range(1, TURNS)]]
+    centres = runs.join(known, "key").groupBy("run").agg(F.array(*picks).alias("centres"))
     shared = (
         runs.join(centres, "run")
         .select("*", F.posexplode("centres").alias("turn", "centre"))
@@ -277,6 +281,72 @@ def _rare_pairs(short: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select(F.least("group", "group_b").alias("a"), F.greatest("group", "group_b").alias("b")).distinct()
 
 
+def _differences(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """What each set ``key`` has and the set ``centre`` has not, or the other way round, an
+    ``element`` each; with the sizes of both sets and of the ``difference``.
+
+    A set of the smaller group (``guest``) that is linked with the centre has a single row.
+    """
+    names = ["centre", "key", "guest", "base", "size", "difference", "linked", "element"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            facts, elements = [], [np.empty(0, np.int64)]
+            for centre, key, guest, x, y in zip(*(c.to_pylist() for c in batch.columns)):
+                x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
+                apart = np.setxor1d(x, y, assume_unique=True)
+                linked = guest and 7 * len(apart) <= len(x) + len(y)
+                elements.append(apart[:1] if linked and len(apart) else np.zeros(1, np.int64) if linked else apart)
+                facts.append((centre, key, guest, len(y), len(x), len(apart), linked))
+            owner = np.repeat(np.arange(len(facts)), [len(e) for e in elements[1:]])
+            columns = [np.array(c)[owner] for c in zip(*facts)] or [np.empty(0)] * 7
+            if len(owner):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate(elements))], names=names)
+
+    whole = rows.join(sets.select("key", F.col("content").alias("x")), "key").join(sets.select(F.col("key").alias("centre"), F.col("content").alias("y")), "centre")
+    schema = "centre long, key long, guest boolean, base long, size long, difference long, linked boolean, element long"
+    return saved(whole.select("centre", "key", "guest", "x", "y").mapInArrow(run, schema), "join-differences")
+
+
+def _member_links(near: DataFrame, own: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of groups whose centres are ``near`` but not linked.
+
+    Edited copies share nearly all their content, so it tells little about which of them are
+    linked.  Their differences from a centre do: sets of sizes s and t that differ from it in d and
+    e elements are linked if they have at least (d + e - (s + t) / 7) / 2 of these in common.  For a
+    set that is not linked with the centre, this is over half of the other one's differences.  The
+    members of the larger group are therefore joined by the rarest half of theirs.
+    """
+    count = own.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        near = near.join(count.select(F.col("group").alias(side), F.col("n").alias(f"n{side}")), side, "left")
+    smaller = F.coalesce("na", F.lit(1)) <= F.coalesce("nb", F.lit(1))
+    turned = near.select(
+        F.when(smaller, F.col("a")).otherwise(F.col("b")).alias("small"),
+        F.when(smaller, F.col("b")).otherwise(F.col("a")).alias("centre"),
+        "distance",
+        F.coalesce(F.when(smaller, F.col("rb")).otherwise(F.col("ra")), F.lit(0.0)).alias("radius"),
+    )
+    side = own.select("key", F.col("group").alias("of"), F.col("distance").alias("off"))
+    reach = F.col("distance") <= 0.25 + F.coalesce("off", F.lit(0.0)) + F.col("radius") + 1e-9
+    guests = turned.join(side, F.col("small") == F.col("of"), "left").where(reach).select("centre", F.coalesce("key", "small").alias("key"), F.lit(True).alias("guest"))
+    hosts = turned.select("centre").distinct().join(side, F.col("centre") == F.col("of")).where("key <> centre").select("centre", "key", F.lit(False).alias("guest"))
+    apart = _differences(guests.distinct().union(hosts), sets)
+
+    often = apart.groupBy("centre", "element").agg(F.count(F.lit(1)).alias("often"))
+    place = F.row_number().over(Window.partitionBy("centre", "key", "guest").orderBy("often", "element"))
+    ranked = apart.where("not linked").join(often, ["centre", "element"]).withColumn("rest", F.col("difference") - place + 1)
+    theirs = ranked.where("not guest and 2 * rest >= difference + (base - size) / 7").select(
+        "centre", "element", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "difference", "rest")]
+    )
+    enough = F.expr("14 * least(rest, rest_b) >= 7 * (difference + difference_b) - (size + size_b)")
+    ours = ranked.where("guest").select("centre", "element", "key", "size", "difference", "rest")
+    same = (ours["centre"] == theirs["centre"]) & (ours["element"] == theirs["element"])
+    pairs = ours.join(theirs, same & enough).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+    linked = _compare(pairs, sets).where("linked").select("a", "b")
+    return linked.union(apart.where("linked").select(F.col("key").alias("a"), F.col("centre").alias("b")))
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number ``_row`` for each row, written so that it stays the same.
 
@@ -353,21 +423,9 @@ def _link_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
     own = led.select("key", "group", "distance").union(led.select("group", "group", F.lit(0.0)).distinct())
 
-    def with_members(rows: DataFrame, n: str, other_radius: str) -> DataFrame:
-        """Members of group ``n`` that may be near enough to some member of the other group."""
-        side = own.select(F.col("key").alias(f"key_{n}"), F.col("group").alias(f"of_{n}"), F.col("distance").alias(f"d{n}"))
-        reach = F.expr(f"distance <= 0.25 + d{n} + coalesce({other_radius}, 0) + 1e-9")
-        return rows.join(side, (F.col(n) == F.col(f"of_{n}")) & reach, "left")
-
-    inner = (
-        with_members(with_members(near, "a", "rb"), "b", "da")
-        .where("distance <= 0.25 + coalesce(da, 0) + coalesce(db, 0) + 1e-9")
-        .select(F.coalesce("key_a", "a").alias("a"), F.coalesce("key_b", "b").alias("b"))
-        .distinct()
-    )
-    members_linked = _compare(inner, sets.union(sets_2).dropDuplicates(["key"])).where("linked")
+    between_members = _member_links(near, own, sets.union(sets_2).dropDuplicates(["key"]))
 
-    roots = components(found.union(members_linked.select("a", "b")))
+    roots = components(found.union(between_members))
     first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row")).alias("first")
     firsts = members.where("key is not null").groupBy("key").agg(first)
     rooted = firsts.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
