@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlift.llm.tables import saved
+from cartlift.llm.tables import releasing, saved
 from cartlift.session import ship_package
 
 BLOCK_BYTES = 2 << 20  # text of a block
@@ -285,7 +285,7 @@ def _blocks(docs: DataFrame, first: str, second: str, key: str, text: str, diges
         if texts:
             yield pack(keys, texts)
 
-    return docs.select(F.col(key), F.col(text).cast("binary")).mapInArrow(run, schema)
+    return docs.select(F.col(key), F.col(text).cast("binary")).mapInArrow(releasing(run), schema)
 
 
 def _link_sums(blocks: DataFrame, key: str) -> DataFrame:
@@ -306,7 +306,7 @@ def _link_sums(blocks: DataFrame, key: str) -> DataFrame:
 
     field = blocks.schema["keys"].dataType.elementType.simpleString()
     schema = f"`{key}` {field}, groups string, {', '.join(f'{m} bigint' for m in (*MEASURES, 'n_best', 'count_sum'))}"
-    return blocks.select(*kept, *MATRICES, "count", "best").mapInArrow(run, schema)
+    return blocks.select(*kept, *MATRICES, "count", "best").mapInArrow(releasing(run), schema)
 
 
 def align_tokens(

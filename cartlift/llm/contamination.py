@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlift.llm.tables import map_texts, saved
+from cartlift.llm.tables import map_texts, saved, text_verdict
+from cartlift.session import ship_package
 
 EDIT_SHARE = 0.05  # edits allowed for each character of an item
 ITEMS_PER_PASS = 20_000  # items whose pieces one automaton holds (tens of MB); more take more passes
@@ -150,6 +151,14 @@ def _search(lot: Broadcast) -> Callable:
     return make
 
 
+def _clean(lot: Broadcast) -> Callable:
+    def make() -> Callable[[list], list[bool]]:
+        match = Matcher(lot.value)
+        return lambda texts: [not match(t) for t in texts]
+
+    return make
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """One row per document and item found in it: ``key``, ``item``, ``distance`` in edits.
 
@@ -166,10 +175,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", it
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """Documents in which no item occurs."""
-    names = docs.columns
+    ship_package(docs.sparkSession)
     for lot in _passes(items, item, text):
-        judged = map_texts(docs, _search(lot), "_found array<struct<item:long,distance:long>>", names, text)
-        docs = judged.where(F.size("_found") == 0).select(*names)
+        docs = docs.where(text_verdict(_clean(lot), text))
     return docs
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlift.llm.ftrl import FtrlClassifier, fit_temperature, scores, softmax
-from cartlift.llm.tables import map_texts
+from cartlift.llm.tables import map_texts, text_verdict
 
 BUCKETS = 1 << 16
 FIT_ROWS = 3000  # labelled documents the classifier is fitted on, shared equally by the languages
@@ -162,10 +162,12 @@ def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # Whole rows travel as one column, so that none of theirs gives way to the prediction's.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    judged = identify(rows, model, ["row"])
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def recognised(texts: list) -> list[bool]:
+        return [name != UNKNOWN and sure >= least for name, sure in zip(*sent.value.predict(texts))]
+
+    return docs.where(text_verdict(lambda: recognised))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

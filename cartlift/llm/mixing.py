@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlift.llm.tables import saved
+from cartlift.llm.tables import plain_names, saved
 from cartlift.session import ship_package
 
 BLOCK_ROWS = 2000
@@ -151,16 +151,19 @@ def mix_documents(docs: DataFrame, power: float = 0.7, cap: float = 2.0) -> Data
     """Repeats documents of small sources, so that a source's share of the words follows its
     size to the power ``power``.  The largest source is read once and none more than ``cap``
     times, so every document stays in the mix at least once."""
-    sized = docs.withColumn("_size", word_count())
-    sizes = source_sizes(sized, size="_size")
+    plain, names = plain_names(docs)
+    key, source = names["doc_id"], names["source"]
+    sized = saved(plain.select(key, source, word_count(names["text"]).alias("_size")), "mix-sizes")
+    sizes = source_sizes(sized, source, "_size")
     largest = max(sizes.values(), default=0)
     rates = {s: min(cap, (largest / n) ** (1 - power)) if n else 1.0 for s, n in sizes.items()}
-    copies = take_copies(sized.select("doc_id", "source", "_size"), rates, size="_size")
-    again = copies.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = take_copies(sized, rates, key, source, "_size")
+    again = copies.groupBy(F.col(key).alias("_id")).agg(F.max("copies").alias("_copies"))
     return (
-        docs.join(again.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
+        plain.join(again, F.col(key).eqNullSafe(F.col("_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
+        .select(*plain.columns)
+        .toDF(*docs.columns)
     )
 
 

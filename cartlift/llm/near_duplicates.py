@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cartlift.llm.segments import signatures, weights
 from cartlift.llm.shingles import mix, shingle_set
-from cartlift.llm.tables import map_texts, saved
+from cartlift.llm.tables import map_texts, plain_names, releasing, saved
 from cartlift.session import ship_package
 
 BUCKET_BYTES = 8 << 20  # text whose signatures one bucket gathers
@@ -94,7 +94,7 @@ def _index(docs: DataFrame, buckets: int, text: str) -> DataFrame:
 
     names = ["bucket", "keys", "sizes", "bands", "spare", "times", "found"]
     return docs.select(F.col(text).cast("binary")).mapInArrow(
-        run,
+        releasing(run),
         "bucket int, keys array<bigint>, sizes array<int>, bands array<int>, spare array<int>, times array<int>, found array<int>",
     )
 
@@ -168,7 +168,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     first = pairs.select("a", "b").join(sets.select(F.col("key").alias("a"), F.col("content").alias("x")), "a")
     whole = first.join(sets.select(F.col("key").alias("b"), F.col("content").alias("y")), "b")
-    return saved(whole.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, distance double, linked boolean"), "join-compared")
+    return saved(whole.select("a", "b", "x", "y").mapInArrow(releasing(run), "a long, b long, distance double, linked boolean"), "join-compared")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -258,7 +258,7 @@ def _rare_pairs(short: DataFrame, sets: DataFrame) -> DataFrame:
     rows = (
         short.join(sets, "key")
         .select("key", "group", "part", "content")
-        .mapInArrow(split, "key long, group long, part long, size long, shingle long")
+        .mapInArrow(releasing(split), "key long, group long, part long, size long, shingle long")
     )
     often = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
     # A shingle of one set alone is the rarest there is; it takes a place but joins nothing.
@@ -305,7 +305,7 @@ def _differences(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
     whole = rows.join(sets.select("key", F.col("content").alias("x")), "key").join(sets.select(F.col("key").alias("centre"), F.col("content").alias("y")), "centre")
     schema = "centre long, key long, guest boolean, base long, size long, difference long, linked boolean, element long"
-    return saved(whole.select("centre", "key", "guest", "x", "y").mapInArrow(run, schema), "join-differences")
+    return saved(whole.select("centre", "key", "guest", "x", "y").mapInArrow(releasing(run), schema), "join-differences")
 
 
 def _member_links(near: DataFrame, own: DataFrame, sets: DataFrame) -> DataFrame:
@@ -438,11 +438,12 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Of rows with the same key, or none, one counts as the first too.
     """
-    rows = _numbered(docs)
-    dropped = saved(_link_rows(rows, key, text).where("first._row <> _row").select("_row"), "join-dropped")
+    plain, names = plain_names(docs)
+    rows = _numbered(plain)
+    dropped = saved(_link_rows(rows, names[key], names[text]).where("first._row <> _row").select("_row"), "join-dropped")
     judged = in_filter(rows, dropped, "_row")
     unsure = judged.where("_maybe").join(dropped, "_row", "left_anti")
-    return judged.where("not _maybe").unionByName(unsure).select(*docs.columns)
+    return judged.where("not _maybe").unionByName(unsure).select(*plain.columns).toDF(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def assign_shards(sized: DataFrame, shards: int, key: str = "doc_id", size: str
 
 
 def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Adds ``shard`` to whole documents without moving them.
+    """Adds ``shard`` to whole documents without moving them; it replaces a column of that name.
 
     The shards are contiguous in ``key``, so their first keys (one per shard) decide every
     row's shard; rows that repeat a key stay together.

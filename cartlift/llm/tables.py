@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,40 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def plain_names(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with columns named by their place, which clash with no helper column, and the new
+    name of each."""
+    names = {name: f"c{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Has a task hand unused Arrow memory back at its end: its Python process lives on and would
+    keep it while later stages need theirs."""
+
+    def whole(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return whole
+
+
+def text_verdict(make: Callable[[], Callable[[list], list[bool]]], text: str = "text") -> Column:
+    """A condition on whole texts, judged in Python.  Only the text leaves the row for it.
+
+    ``make()`` runs once per task and returns a function from a list of UTF-8 texts (bytes, or
+    None) to one truth value each.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = make()
+        for batch in batches:
+            yield pa.array(judge(batch.to_pylist()), pa.bool_())
+        pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(run, "boolean")(F.col(text).cast("binary"))
+
+
 def map_texts(
     df: DataFrame,
     make: Callable[[], Callable[[list], list[list]]],
@@ -52,4 +86,4 @@ def map_texts(
             added = [pa.array(values, kind) for values, kind in zip(columns, types)]
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + added, names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(releasing(run), schema)
