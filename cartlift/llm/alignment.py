@@ -15,6 +15,7 @@ distinct links of a block are shuffled to count them over all documents.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections import defaultdict
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 from cartlift.llm.tables import releasing, saved
 from cartlift.session import ship_package
 
-BLOCK_BYTES = 2 << 20  # text of a block
+BLOCK_BYTES = 1 << 20  # text of a block
 TERMS_AT_ONCE = 1 << 22  # summands of a product held at a time
-CACHED_LETTERS = 1 << 22  # of segments whose alignment a task keeps
+CACHED_LETTERS = 1 << 21  # of segments whose alignment a task keeps
 LINE_LETTERS = 1 << 10  # of segments tokenized in one go
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space that follows something other than white space starts a segment, unless it ends the text.
@@ -121,7 +122,7 @@ class Aligner:
     def __init__(self, first: str, second: str):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import pre_tokenizers
 
         # Byte-level vocabularies write printable bytes as themselves and all others, in order,
         # as the characters from U+0100 on.
@@ -129,8 +130,9 @@ class Aligner:
         shown = [ord(s) for s in signs if ord(s) < 256]
         hidden = sorted(set(range(256)) - set(shown))
         byte = dict(zip(shown, shown)) | {ord(s): b for s, b in zip(signs[len(shown) :], hidden)}
-        entries = Tokenizer.from_file(first).get_vocab(with_added_tokens=False)
-        special = {t.content for t in Tokenizer.from_file(first).get_added_tokens_decoder().values()}
+        with open(first, encoding="utf-8") as file:
+            stored = json.load(file)
+        entries, special = stored["model"]["vocab"], {t["content"] for t in stored["added_tokens"]}
         # Ids follow the order of merges, so they serve as ranks.
         ranks = {bytes(byte[ord(c)] for c in entry): i for entry, i in entries.items() if entry not in special}
         self.first = Encoding("first", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
@@ -326,7 +328,7 @@ def align_tokens(
     """
     ship_package(docs.sparkSession)
     blocks = _blocks(docs, first, second, key, text, digest).withColumn("block", F.monotonically_increasing_id())
-    blocks = saved(blocks, "alignment-blocks")
+    blocks = saved(blocks, "alignment-blocks", rows_at_once=4)
     linked = blocks.select(F.explode(F.arrays_zip("links", "totals")).alias("x")).select("x.*")
     counts = saved(linked.groupBy("links").agg(F.sum("totals").alias("count")), "alignment-links")
     # One row for each id of the second tokenizer at most.

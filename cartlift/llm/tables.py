@@ -14,14 +14,16 @@ from pyspark.sql.types import StructType
 from cartlift.session import shared_dir, ship_package
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Writes ``df`` once to the cluster's shared folder and reads it back.
 
     Later passes read the result instead of repeating the work, and a lost executor costs
-    nothing.  Every call has a folder of its own.
+    nothing.  Every call has a folder of its own.  Of very large rows, a reader can be given only
+    some at once.
     """
     path = f"{shared_dir(df.sparkSession)}/cartlift-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    options = {"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
