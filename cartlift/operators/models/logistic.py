@@ -16,6 +16,7 @@ with v_j = w_j / std_j.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -262,15 +263,21 @@ def _add(a, b):
     return tuple(p + q for p, q in zip(a, b))
 
 
+STEP_ROWS = 1 << 16
+
+
 def gradient_descent(blocks, spec: ModelSpec, rate: float = 0.1, steps: int = 1000, l2: float = 0.1):
     """Fixed-step full-batch gradient descent with L2 on the weights (not the bias).
 
     Returns (weights, bias, costs) where costs[i] is the regularised log loss after step
     i + 1, recomputed from the updated weights with probabilities clipped to
-    [1e-10, 1 - 1e-10].  Each step is one distributed gradient pass.
+    [1e-10, 1 - 1e-10].  Each step is one distributed gradient pass, with tasks of about
+    ``STEP_ROWS`` rows: of smaller ones, starting them would take longer than their work.
     """
-    if blocks.isEmpty():
+    rows = blocks.map(lambda block: len(block[4])).sum()
+    if not rows:
         return np.zeros(spec.dim), 0.0, []
+    blocks = blocks.coalesce(math.ceil(rows / STEP_ROWS))
     w, b, costs = np.zeros(spec.dim), 0.0, []
     for t in range(steps + 1):
         ww, bb = w, b

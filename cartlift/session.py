@@ -77,63 +77,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(target)
     _shipped.add(app)
-
-
-class session_conf:
-    """Temporarily sets SQL options, restoring the previous values on exit.
-
-    Used around iterative learners whose every step is a small job over bounded
-    aggregates: adaptive execution plans such jobs stage by stage and its re-planning
-    costs more than it can save there.
-    """
-
-    def __init__(self, spark: SparkSession, options: dict):
-        self.spark, self.options, self.saved = spark, options, {}
-
-    def __enter__(self):
-        for k, v in self.options.items():
-            self.saved[k] = self.spark.conf.get(k, None)
-            self.spark.conf.set(k, v)
-        return self
-
-    def __exit__(self, *exc):
-        for k, v in self.saved.items():
-            if v is None:
-                self.spark.conf.unset(k)
-            else:
-                self.spark.conf.set(k, v)
-        return False
-
-
-# Above this many rows an inline table's SQL text costs more to parse than the one small
-# job a parallelised list needs.
-LOCAL_TABLE_ROWS = 2000
-
-
-def _sql_literal(value, sql_type: str) -> str:
-    if value is None:
-        return f"CAST(NULL AS {sql_type})"
-    if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"CAST('{escaped}' AS {sql_type})"
-    if isinstance(value, bool):
-        return f"CAST({str(value).upper()} AS {sql_type})"
-    if isinstance(value, float):
-        return f"CAST('{value!r}' AS {sql_type})"
-    return f"CAST({value} AS {sql_type})"
-
-
-def local_table(spark: SparkSession, rows: list[tuple], schema: str):
-    """A small driver-built table (``schema`` like ``"a string, b bigint"``).
-
-    Up to ``LOCAL_TABLE_ROWS`` rows it is an inline ``VALUES`` table, which Spark keeps as
-    a local relation: broadcasting or joining it runs no job of its own, unlike a frame
-    made from a parallelised list.  Used for bounded model state (tree splits, open
-    nodes) that iterative learners hand to every pass.
-    """
-    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-    if not rows or len(rows) > LOCAL_TABLE_ROWS:
-        return spark.createDataFrame(rows, schema)
-    values = ", ".join("(" + ", ".join(_sql_literal(v, t) for v, (_, t) in zip(r, fields)) + ")" for r in rows)
-    names = ", ".join(f"`{n}`" for n, _ in fields)
-    return spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
