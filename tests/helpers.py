@@ -37,6 +37,8 @@ def _norm(v):
         pass
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        return dt.datetime.combine(v, dt.time())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, int) and not isinstance(v, bool):
