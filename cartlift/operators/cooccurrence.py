@@ -1,95 +1,33 @@
-"""Product co-occurrence: how often receipts holding one product also hold another.
+"""Product co-occurrence: how many receipts hold two products together.
 
-Pairs are counted inside each map task: the distinct (receipt, product) rows are clustered
-by receipt, every task turns its receipts into product-index sets and adds up pair counts
-with NumPy, and only the per-task pair totals are shuffled and summed.  No row per pair of
-lines is ever materialised, and a receipt's pairs never leave the task that holds it.
+Each receipt's products are gathered once and paired within the row, every pair from one side only;
+pairs are counted on the map side, so only totals per pair are shuffled.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIR_SCHEMA = "anchor string, target string, both_receipts bigint"
 
-
-def _pair_counts(batches):
-    """Arrow batches of (receipt_id, product_name) sorted by receipt -> partial pair counts."""
-    counts: dict = {}
-    carry_ids = np.empty(0, dtype=np.int64)
-    carry_names = np.empty(0, dtype=object)
-
-    def add(ids, names):
-        if len(ids) == 0:
-            return
-        uniq, codes = np.unique(names, return_inverse=True)
-        v = len(uniq)
-        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-        ends = np.r_[starts[1:], len(ids)]
-        parts = []
-        for s, e in zip(starts, ends):
-            c = codes[s:e].astype(np.int64)
-            if len(c) < 2:
-                continue
-            a = np.repeat(c, len(c))
-            b = np.tile(c, len(c))
-            keep = a != b
-            parts.append(a[keep] * v + b[keep])
-        if not parts:
-            return
-        keys, n = np.unique(np.concatenate(parts), return_counts=True)
-        for k, cnt in zip(keys.tolist(), n.tolist()):
-            pair = (uniq[k // v], uniq[k % v])
-            counts[pair] = counts.get(pair, 0) + cnt
-
-    for batch in batches:
-        ids = batch.column("receipt_id").to_numpy(zero_copy_only=False)
-        names = np.asarray(batch.column("product_name").to_pylist(), dtype=object)
-        ids = np.concatenate([carry_ids, ids])
-        names = np.concatenate([carry_names, names])
-        if len(ids) == 0:
-            continue
-        # The last receipt may continue in the next batch: keep it back.
-        last = ids[-1]
-        cut = int(np.searchsorted(ids, last, side="left")) if np.all(ids[:-1] <= ids[1:]) else len(ids)
-        add(ids[:cut], names[:cut])
-        carry_ids, carry_names = ids[cut:], names[cut:]
-    add(carry_ids, carry_names)
-    if counts:
-        keys = list(counts)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "anchor": [k[0] for k in keys],
-                "target": [k[1] for k in keys],
-                "both_receipts": pa.array([counts[k] for k in keys], type=pa.int64()),
-            }
-        )
+def pair_counts(lines: DataFrame) -> DataFrame:
+    """(product, other, receipts) for every ordered pair bought together, and for every product with
+    itself: the receipts that hold it."""
+    named = lines.where(F.col("receipt_id").isNotNull() & F.col("product_name").isNotNull())
+    held = named.groupBy("receipt_id").agg(F.collect_set("product_name").alias("items"))
+    one = held.select("items", F.explode("items").alias("a"))
+    pairs = one.select("a", F.explode(F.filter("items", lambda b: b >= F.col("a"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("receipts"))
+    sides = [F.struct(F.col(x).alias("product"), F.col(y).alias("other")) for x, y in ("ab", "ba")]
+    return counted.select(F.inline(F.array_distinct(F.array(*sides))), "receipts")
 
 
 def item_pair_attach_rates(lines: DataFrame) -> DataFrame:
     """(anchor, target, anchor_receipts, both_receipts, attach_rate) for co-bought pairs."""
-    from cartlift.session import ship_package
-
-    ship_package(lines.sparkSession)
-    held = (
-        lines.where(F.col("receipt_id").isNotNull() & F.col("product_name").isNotNull())
-        .select("receipt_id", "product_name")
-        .distinct()
-    )
-    clustered = held.repartition("receipt_id").sortWithinPartitions("receipt_id")
-    pairs = (
-        clustered.mapInArrow(_pair_counts, PAIR_SCHEMA)
-        .groupBy("anchor", "target")
-        .agg(F.sum("both_receipts").cast("bigint").alias("both_receipts"))
-    )
-    per_product = held.groupBy("product_name").agg(F.count(F.lit(1)).alias("anchor_receipts"))
-    return pairs.join(per_product.withColumnRenamed("product_name", "anchor"), "anchor").select(
-        "anchor",
-        "target",
-        F.col("anchor_receipts").cast("bigint"),
-        "both_receipts",
-        (F.col("both_receipts") / F.col("anchor_receipts")).alias("attach_rate"),
+    pairs = pair_counts(lines)
+    same = F.col("product") == F.col("other")
+    anchors = pairs.where(same).select(F.col("product").alias("anchor"), F.col("receipts").alias("anchor_receipts"))
+    both = pairs.where(~same).select(F.col("product").alias("anchor"), F.col("other").alias("target"), F.col("receipts").alias("both_receipts"))
+    return both.join(anchors, "anchor").select(
+        "anchor", "target", "anchor_receipts", "both_receipts", (F.col("both_receipts") / F.col("anchor_receipts")).alias("attach_rate")
     )

@@ -50,14 +50,15 @@ def calibrated(scored: DataFrame, curves: DataFrame) -> DataFrame:
     steps and constant beyond the outer ones.  Without a curve it is ``x``."""
     ends = curves.select("candidate", F.explode(F.array_distinct(F.array("low", "high"))).alias("x"), F.col("calibrated").alias("y"))
     asked = scored.select("candidate", "x").distinct().withColumn("y", F.lit(None).cast("double"))
-    by_x = Window.partitionBy("candidate").orderBy("x")
+    # Both windows look back: Spark would read the rest of a window that looks ahead anew for each row.
+    up, down = (Window.partitionBy("candidate").orderBy(order) for order in (F.asc("x"), F.desc("x")))
     end = F.when(F.col("y").isNotNull(), F.struct("x", "y"))
     near = asked.unionByName(ends).select(
         "candidate",
         "x",
         F.col("y").isNull().alias("asked"),
-        F.last(end, ignorenulls=True).over(by_x.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("a"),
-        F.first(end, ignorenulls=True).over(by_x.rangeBetween(Window.currentRow, Window.unboundedFollowing)).alias("b"),
+        F.last(end, ignorenulls=True).over(up).alias("a"),
+        F.last(end, ignorenulls=True).over(down).alias("b"),
     )
     share = F.try_divide(F.col("x") - F.col("a.x"), F.col("b.x") - F.col("a.x"))
     between = F.col("a.y") + F.coalesce(share, F.lit(0.0)) * (F.col("b.y") - F.col("a.y"))

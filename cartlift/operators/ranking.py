@@ -8,7 +8,7 @@ the smaller ``candidate_pos``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,25 @@ from cartlift.operators.selection import Candidates, candidate_array, names
 TOLERANCE = 1e-12
 
 
-def _near(a: Column, b: Column, tol: float) -> Column:
-    return F.abs(a - b) <= F.lit(tol) * F.greatest(F.abs(a), F.abs(b))
+Near = Callable[[Column, Column], Column]
 
 
-def _beats(o: Column, x: Column, tol: float) -> Column:
+def nearly_equal(a: Column, b: Column) -> Column:
+    return F.abs(a - b) <= F.lit(TOLERANCE) * F.greatest(F.abs(a), F.abs(b))
+
+
+def within(distance: float) -> Near:
+    """Scores tie up to this distance, whatever their size."""
+    return lambda a, b: F.abs(a - b) <= F.lit(distance)
+
+
+def _beats(o: Column, x: Column, same: Near) -> Column:
     """o ranks ahead of x: a clearly higher score, or a tied score and a smaller position."""
-    near = _near(o["score"], x["score"], tol)
+    near = same(o["score"], x["score"])
     return (~near & (o["score"] > x["score"])) | (near & (o["candidate_pos"] < x["candidate_pos"]))
 
 
-def top_k(scored: DataFrame, k: int, by: Sequence[str] = ("receipt_id",), tol: float = TOLERANCE, extra: Sequence[str] = ("probability",)) -> DataFrame:
+def top_k(scored: DataFrame, k: int, by: Sequence[str] = ("receipt_id",), near: Near = nearly_equal, extra: Sequence[str] = ("probability",)) -> DataFrame:
     """Top ``k`` rows per group by ``score`` descending, ties by ``candidate_pos``.
 
     ``scored`` has the group columns, candidate, candidate_pos, score and ``extra`` columns.
@@ -39,7 +47,7 @@ def top_k(scored: DataFrame, k: int, by: Sequence[str] = ("receipt_id",), tol: f
     fields = ["candidate", "candidate_pos", "score", *extra]
     grouped = scored.groupBy(*by).agg(F.collect_list(F.struct(*fields)).alias("cs"))
     counted = F.transform(
-        "cs", lambda x: F.struct(*[x[f].alias(f) for f in fields], (F.size(F.filter("cs", lambda o: _beats(o, x, tol))) + 1).alias("r"))
+        "cs", lambda x: F.struct(*[x[f].alias(f) for f in fields], (F.size(F.filter("cs", lambda o: _beats(o, x, near))) + 1).alias("r"))
     )
     ordered = F.array_sort(
         counted,
@@ -54,7 +62,7 @@ def top_k(scored: DataFrame, k: int, by: Sequence[str] = ("receipt_id",), tol: f
     )
 
 
-def leave_one_out_ranks(scored: DataFrame, by: Sequence[str] = ("receipt_id",), tol: float = TOLERANCE) -> DataFrame:
+def leave_one_out_ranks(scored: DataFrame, by: Sequence[str] = ("receipt_id",), near: Near = nearly_equal) -> DataFrame:
     """Rank of each held candidate when it is hidden and the receipt is ranked again.
 
     ``scored`` has one row per scored (receipt, candidate) with ``label`` = the receipt holds
@@ -70,7 +78,7 @@ def leave_one_out_ranks(scored: DataFrame, by: Sequence[str] = ("receipt_id",),
         F.filter("cs", lambda x: x["held"]),
         lambda x: F.struct(
             x["candidate"].alias("held_out"),
-            (F.size(F.filter("cs", lambda o: ~o["held"] & _beats(o, x, tol))) + 1).alias("rank"),
+            (F.size(F.filter("cs", lambda o: ~o["held"] & _beats(o, x, near))) + 1).alias("rank"),
             x["score"].alias("score"),
         ),
     )
