@@ -147,6 +147,23 @@ def test_one_label_model_has_no_weights(spark):
     assert out[("m",)] is None
 
 
+@pytest.mark.parametrize("solver", ["gradient descent", "newton"])
+def test_solver_steps_have_few_tasks_however_many_rows(spark, monkeypatch, solver):
+    monkeypatch.setattr(L, "STEP_ROWS", 10)
+    rng = np.random.default_rng(2)
+    sc = spark.sparkContext
+    parts = sc.parallelize([_sparse(rng.normal(size=(10, 2)), [0, 1] * 5) for _ in range(40)], 40)
+    sc.setJobGroup(solver, solver)
+    if solver == "newton":
+        L.newton_l2(parts, {("m",): _unit(2)})
+    else:
+        L.gradient_descent(parts, _unit(2), steps=2)
+    sc.setJobGroup("other", "other")
+    tracker = sc.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(solver)))
+    assert max(tracker.getStageInfo(s).numTasks for s in last.stageIds) <= sc.defaultParallelism
+
+
 def _rows(spark, xs, labels, split):
     data = [("c", i + 1, split, int(l), {"p": 1}, 1, 1, float(x), 1, 12, 0) for i, (x, l) in enumerate(zip(xs, labels))]
     return spark.createDataFrame(
