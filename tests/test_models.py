@@ -9,6 +9,7 @@ from cartlift.operators import ranking as R
 from cartlift.operators.baskets import basket_profiles, item_mean_prices
 from cartlift.operators.datasets import candidate_datasets
 from cartlift.operators.models import logistic as L
+from cartlift.operators.models import trees
 from cartlift.operators.models.knn import knn_scores
 from cartlift.operators.models.naive_bayes import naive_bayes_fit, naive_bayes_scores
 from cartlift.operators.models.trees import adaboost_scores, tree_leaves, tree_scores
@@ -312,6 +313,15 @@ def test_tree_matches_brute_force(small_baskets):
     assert got == pytest.approx({r["id"]: score(r) for r in rows if r["split"] == "test"}, abs=1e-12)
 
 
+
+def test_tree_blocks_do_not_follow_the_parts_read(spark, small_baskets):
+    _, train, _ = small_baskets
+    blocks = trees._blocks(train.repartition(50), ("cart_size", "hour"))
+    parts = 2 * spark.sparkContext.defaultParallelism
+    assert blocks.getNumPartitions() <= parts and blocks.count() <= parts
+    assert blocks.map(lambda b: len(b.ids)).sum() == 120
+
+
 def test_boosting_rounds_match_brute_force(small_baskets):
     rows, train, test = small_baskets
     rows = [dict(r) for r in rows]
