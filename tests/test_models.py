@@ -165,6 +165,44 @@ def test_solver_steps_have_few_tasks_however_many_rows(spark, monkeypatch, solve
     assert max(tracker.getStageInfo(s).numTasks for s in last.stageIds) <= sc.defaultParallelism
 
 
+class _Names(list):
+    def __reduce__(self):
+        raise TypeError("product names have no place in a solver's step")
+
+
+@pytest.mark.parametrize("solver", ["gradient descent", "newton"])
+def test_solvers_send_no_product_names(spark, solver):
+    spec = L.ModelSpec(items=_Names(["a", "b"]), context=[], mean=np.zeros(2), std=np.ones(2))
+    rows = _blocks(spark, [[1.0, 0.0], [2.0, 1.0], [0.5, 3.0]], [0, 1, 0])
+    if solver == "newton":
+        assert len(L.newton_l2(rows, {("m",): spec})[("m",)]) == 3
+    else:
+        assert len(L.gradient_descent(rows, spec, steps=2)[0]) == 2
+
+
+def test_newton_with_names_sold_once(spark):
+    # Row i has a name of its own, two common products, and now and then a second rare name.
+    rng = np.random.default_rng(5)
+    n = 1500
+    common = rng.integers(1, 4, size=(n, 2)).astype(float)
+    row = np.r_[np.arange(n), np.arange(n), np.arange(n), np.arange(0, n, 50)]
+    col = np.r_[np.zeros(n, int), np.ones(n, int), 2 + np.arange(n), 2 + (np.arange(0, n, 50) + 7) % n]
+    value = np.r_[common[:, 0], common[:, 1], np.ones(n + len(range(0, n, 50)))]
+    y = (common[:, 0] - common[:, 1] + rng.logistic(size=n) > 0).astype(float)
+    x = np.zeros((n, n + 2))
+    x[row, col] = value
+    spec = L.ModelSpec([f"f{i}" for i in range(n + 2)], [], x.mean(axis=0), x.std(axis=0))
+    block = (("m",), row, col, value, y, np.arange(n))
+    theta = L.newton_l2(spark.sparkContext.parallelize([block], 1), {("m",): spec})[("m",)]
+    scaled = (x - spec.mean) / spec.std
+    r = 1 / (1 + np.exp(-(scaled @ theta[:-1] + theta[-1]))) - y
+    assert np.max(np.abs(scaled.T @ r + theta[:-1])) < 1e-7 and abs(r.sum()) < 1e-7
+
+    chunk = L._chunk(("m",), [block])
+    pairs, _ = L._hessian(chunk, L._dense(chunk), np.ones(n))
+    assert len(pairs) < 6 * n  # not n * n
+
+
 def _rows(spark, xs, labels, split):
     data = [("c", i + 1, split, int(l), {"p": 1}, 1, 1, float(x), 1, 12, 0) for i, (x, l) in enumerate(zip(xs, labels))]
     return spark.createDataFrame(
