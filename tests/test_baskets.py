@@ -101,3 +101,11 @@ def test_stratified_split_exact_size(spark):
     for r in test:
         counts[r["label"]] += 1
     assert counts == label_quotas({0: 178, 1: 179})
+
+
+def test_basket_tables_shuffle_the_lines_once(spark, capsys):
+    rows = lines(spark, [(1, "2026-02-02 09:00", "a", 1), (1, "2026-02-02 09:00", "a", 1), (2, None, "b", 2)])
+    for table in (B.basket_summary(rows), B.basket_profiles(rows)):
+        table.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert {r["receipt_id"]: r["cart_size"] for r in table.collect()} == {1: 2, 2: 1}
