@@ -13,6 +13,8 @@ from cartlift.operators.models import trees
 from cartlift.operators.models.knn import knn_scores
 from cartlift.operators.models.naive_bayes import naive_bayes_fit, naive_bayes_scores
 from cartlift.operators.models.trees import adaboost_scores, tree_leaves, tree_scores
+from cartlift.plans import multi_dip
+from cartlift.plans.upsell import UpsellData
 from helpers import lines
 
 # Ten made-up baskets with a given split (September 2025).
@@ -456,3 +458,25 @@ def test_attach_weights_match_dense_numpy(spark, small_tables):
     p = 1 / (1 + np.exp(-(xt @ theta)))
     grad = xt.T @ (p - y) + np.r_[theta[:-1], 0.0]
     assert np.max(np.abs(grad)) < 1e-6
+
+
+def test_candidate_models_share_their_receipts(spark, small_tables, monkeypatch):
+    d = UpsellData(spark, small_tables, "dips_b")
+    scaler = L.feature_scaler(d.train, multi_dip.CONTEXT)
+    specs = L.collect_specs(scaler, multi_dip.CONTEXT)
+    alone = L.newton_l2(L.design_blocks(d.train, specs, multi_dip.CONTEXT), specs)
+    rows = []
+    fit = L.newton_l2
+
+    def counted(blocks, *args, **kwargs):
+        rows.append(blocks.map(lambda b: len(b[5])).sum())
+        return fit(blocks, *args, **kwargs)
+
+    monkeypatch.setattr(L, "newton_l2", counted)
+    monkeypatch.setattr(multi_dip, "_fits", {})
+    got = {(r["candidate"], r["kind"], r["feature"]): r["weight"] for r in multi_dip.candidate_models(d).collect()}
+    assert len(got) == sum(spec.dim + 1 for spec in specs.values())
+    for key, spec in specs.items():
+        for name, weight in zip([*spec.names, ("bias", "bias")], alone[key] if alone[key] is not None else [None] * (spec.dim + 1)):
+            assert got[(*key, *name)] == pytest.approx(weight, abs=1e-7)
+    assert rows[0] < 2 * d.side("train").count()
