@@ -460,6 +460,25 @@ def test_attach_weights_match_dense_numpy(spark, small_tables):
     assert np.max(np.abs(grad)) < 1e-6
 
 
+def test_gradient_steps_share_passes(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 5)) @ rng.normal(size=(5, 5))
+    y = (x[:, 0] + rng.logistic(size=500) > 0).astype(float)
+    spec = L.ModelSpec([f"f{i}" for i in range(5)], [], x.mean(axis=0), x.std(axis=0))
+    sc = spark.sparkContext
+    sc.setJobGroup("shared passes", "")
+    w, b, costs = L.gradient_descent(_blocks(spark, x, y), spec, steps=400)
+    passes = len(sc.statusTracker().getJobIdsForGroup("shared passes"))
+    sc.setJobGroup("other", "other")
+    scaled = (x - spec.mean) / spec.std
+    want, bias = np.zeros(5), 0.0
+    for _ in range(400):
+        r = 1 / (1 + np.exp(-(scaled @ want + bias))) - y
+        want, bias = want - 0.1 * (scaled.T @ r + 0.1 * want) / 500, bias - 0.1 * r.mean()
+    assert np.allclose(w, want, rtol=0, atol=1e-11) and abs(b - bias) < 1e-11
+    assert len(costs) == 400 and passes < 100
+
+
 def test_candidate_models_share_their_receipts(spark, small_tables, monkeypatch):
     d = UpsellData(spark, small_tables, "dips_b")
     scaler = L.feature_scaler(d.train, multi_dip.CONTEXT)
