@@ -353,7 +353,6 @@ def test_tree_matches_brute_force(small_baskets):
     assert got == pytest.approx({r["id"]: score(r) for r in rows if r["split"] == "test"}, abs=1e-12)
 
 
-
 def test_tree_blocks_do_not_follow_the_parts_read(spark, small_baskets):
     _, train, _ = small_baskets
     blocks = trees._blocks(train.repartition(50), ("cart_size", "hour"))
@@ -362,6 +361,14 @@ def test_tree_blocks_do_not_follow_the_parts_read(spark, small_baskets):
     assert blocks.map(lambda b: len(b.ids)).sum() == 120
 
 
+def test_tree_levels_send_no_table_per_product(spark):
+    # Made-up receipts with a name of their own each: what a level sends must not follow their number.
+    train = _rows(spark, range(60), [0, 1] * 30, "train").withColumn("item_counts", F.create_map(F.col("receipt_id").cast("string"), F.lit(1).cast("bigint")))
+    (block,) = trees._blocks(train.coalesce(1), ("cart_size", "hour")).collect()
+    sent = list(trees._histograms(block, {1: trees.Node(np.array([60.0, 30, 60, 30]))}, {1}, 1))
+    assert len(sent) == 1 and len(sent[0][1][0]) == 62
+
+
 def test_boosting_rounds_match_brute_force(small_baskets):
     rows, train, test = small_baskets
     rows = [dict(r) for r in rows]
