@@ -9,7 +9,7 @@ from cartlift.operators import ranking as R
 from cartlift.operators.baskets import basket_profiles, item_mean_prices
 from cartlift.operators.datasets import candidate_datasets
 from cartlift.operators.models import logistic as L
-from cartlift.operators.models import trees
+from cartlift.operators.models import knn, trees
 from cartlift.operators.models.knn import knn_scores
 from cartlift.operators.models.naive_bayes import naive_bayes_fit, naive_bayes_scores
 from cartlift.operators.models.trees import adaboost_scores, tree_leaves, tree_scores
@@ -270,6 +270,29 @@ def test_knn_sparse_rows_match_brute_force(spark):
         assert abs(got[rid] - tr_y[order].mean()) < 1e-12, rid
 
 
+@pytest.mark.parametrize("common", [0, 2])
+def test_knn_regions_match_brute_force(spark, monkeypatch, common):
+    # Made-up baskets in several regions, with copies of whole rows and more products than columns.
+    monkeypatch.setattr(knn, "REGION_ROWS", 60)
+    monkeypatch.setattr(knn, "LEAF_ROWS", 8)
+    monkeypatch.setattr(knn, "COMMON", common)
+    rng = np.random.default_rng(4)
+    n = 400
+    x = np.column_stack((rng.integers(0, 30, n), rng.integers(0, 2, (n, 5))))
+    x[:80] = x[0]
+    labels = rng.integers(0, 2, n)
+    ds = _rows(spark, x[:, 0], labels, "train").drop("item_counts")
+    items = spark.createDataFrame([(i + 1, {f"p{j}": int(v) for j, v in enumerate(r[1:]) if v}) for i, r in enumerate(x)], "receipt_id long, item_counts map<string,bigint>")
+    ds = ds.join(items, "receipt_id")
+    train, test = ds.where("receipt_id % 5 > 0"), ds.where("receipt_id % 5 = 0")
+    got = {r["receipt_id"]: r["probability"] for r in knn_scores(train, test, k=3).collect()}
+    ids = np.array([i for i in range(1, n + 1) if i % 5])
+    assert len(got) == n // 5
+    for i, p in got.items():
+        d = ((x[ids - 1] - x[i - 1]) ** 2).sum(axis=1)
+        assert p == pytest.approx(labels[ids[np.lexsort((ids, d))[:3]] - 1].mean()), i
+
+
 def test_tree_keeps_both_leaves(spark):
     xs = [0.0] * 20 + [1.0] * 20
     labels = [1] * 4 + [0] * 16 + [1] * 8 + [0] * 12
